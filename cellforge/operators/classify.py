@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellforge.session import fit_partitions
+
 CATEGORICAL = ["drug_text", "effect_text", "trigger_word", "negation", "forum"]
 NUMERIC = ["distance", "drugs_in_between", "se_in_between", "sentences_in_between"]
 POSITIVE = "valid"
@@ -78,7 +80,7 @@ def fit_svm(train: DataFrame, level_map: dict[str, list[str]], c: float = 1.0,
     indexers, encoder, assembler = _encoding_stages(level_map)
     svm = LinearSVC(featuresCol="features_vec", labelCol="label_d", regParam=1.0 / (c * max(n, 1)),
                     standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    data = train.withColumn("label_d", label_of(F.col("rel_type")).cast("double"))
+    data = fit_partitions(train.withColumn("label_d", label_of(F.col("rel_type")).cast("double")), n)
     return Pipeline(stages=[*indexers, encoder, assembler, svm]).fit(data)
 
 

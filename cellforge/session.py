@@ -51,3 +51,15 @@ def guarded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = 500_000) -> DataFrame:
+    """Narrow ``df`` to about one partition per ``rows_per_partition`` rows for an iterative fit.
+
+    Iterative trainers run one job per iteration over the same cached rows, so
+    the per-task cost is paid on every pass; a few well-filled partitions beat
+    many nearly empty ones. ``coalesce`` merges partitions without a shuffle and
+    never raises the count, so a large input keeps its full parallelism.
+    """
+    wanted = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df

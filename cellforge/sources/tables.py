@@ -83,3 +83,17 @@ def table_path(table_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Scan ``<table_dir>/<name>.parquet`` with the table's declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan CSV files at ``path`` (a file, folder or glob) with table ``name``'s declared schema.
+
+    The files carry a header line; a doubled quote inside a quoted field is a
+    literal quote, and only an empty field is missing, so the text ``NA``
+    stays text. ``FAILFAST`` makes a line that does not fit the schema stop
+    the scan rather than turn silently into nulls.
+    """
+    return (spark.read.schema(SCHEMAS[name])
+            .option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("mode", "FAILFAST")
+            .csv(path))

@@ -66,3 +66,18 @@ def test_edge_cases(spark):
     assert opts == {("S", "I"): (0, 0), ("S", "I "): (0, 1)}
     reasons = {r.line_no: r.reason for r in G.validate_grade_lines(df).collect()}
     assert reasons[5] == "null:course_title" and reasons[1] is None
+
+
+@pytest.mark.parametrize("table", ["grade_records", "relation_candidates"])
+def test_csv_scan_round_trips_parquet(spark, odd, tmp_dir, table):
+    import duckdb
+
+    from cellforge.sources.tables import read_csv_table, read_table
+
+    con = duckdb.connect()
+    con.execute(f"COPY (SELECT * FROM '{odd}/{table}.parquet') TO '{tmp_dir}/{table}.csv' "
+                "(FORMAT csv, HEADER true, QUOTE '\"', ESCAPE '\"')")
+    got = read_csv_table(spark, f"{tmp_dir}/{table}.csv", table)
+    want = read_table(spark, odd, table)
+    assert got.schema == want.schema
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
