@@ -45,7 +45,7 @@ def assign(vectors: DataFrame, centres: Sequence[Sequence[float]], key: str = "r
 
 
 def cost(assigned: DataFrame) -> DataFrame:
-    """One row: points, sum of distances (as the source reports) and sum of squared distances."""
+    """One row: points, sum of distances (the cost the forum report has always shown) and sum of squared distances."""
     return assigned.agg(
         F.count(F.lit(1)).alias("points"),
         F.coalesce(F.sum("distance"), F.lit(0.0)).alias("sum_distance"),

@@ -1,6 +1,6 @@
 """Document matching jobs over ``match_docs``: TF-IDF, cosine scores, top-k and one-to-one pairing.
 
-Each batch is fitted on its own. As in the source, the fit counts one extra
+Each batch is fitted on its own. The fit counts one extra
 empty document (the separator line between the two sides), so ``N`` is the
 batch's document count plus one.
 """
