@@ -60,6 +60,20 @@ def current_values(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> Dat
     return cells.groupBy("row_key").agg(*aggs)
 
 
+def only_cells(cells: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
+    """Rows of the named ``(family, qualifier)`` cells only.
+
+    The ``IN`` tests on each column reach the Parquet scan as pushed filters,
+    so row groups without any of the cells are skipped before anything is read.
+    """
+    families = sorted({f for f, _ in names})
+    qualifiers = sorted({q for _, q in names})
+    exact = F.lit(False)
+    for family, qualifier in names:
+        exact = exact | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    return cells.where(F.col("family").isin(families) & F.col("qualifier").isin(qualifiers) & exact)
+
+
 def pivot_post_cells(cells: DataFrame) -> DataFrame:
     """One row per post with its current message, language, author, forum, creation time and flag."""
     return current_values(cells, POST_COLUMNS)
@@ -82,8 +96,9 @@ def posts_to_annotate(cells: DataFrame, skip_processed: bool = False) -> DataFra
     The flag is read either way; by default every post with a message is kept,
     so a re-run annotates everything again.
     """
-    posts = current_values(cells, {"message": POST_COLUMNS["message"],
-                                   "is_processed": POST_COLUMNS["is_processed"]})
+    wanted = {"message": POST_COLUMNS["message"], "is_processed": POST_COLUMNS["is_processed"]}
+    # A post without a message cell is never kept, so other cells need not be read.
+    posts = current_values(only_cells(cells, list(wanted.values())), wanted)
     posts = posts.where(F.col("message").isNotNull())
     if skip_processed:
         posts = posts.where(F.col("is_processed").isNull() | (F.col("is_processed") != "1"))
