@@ -78,11 +78,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
             parts.clear()
             return pa.RecordBatch.from_arrays([words, pa.array(word_classes(words)), pa.array(n.astype(np.int64))], names=["word", "class", "n"])
 
-        for _, texts in text_blocks(batches, text, 8 << 20):
+        for _, texts in text_blocks(batches, text):
             words = words_of(texts)[0].dictionary_encode()
             parts += [(words.dictionary, np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))),
                       (pa.array([END]), np.array([len(texts)]))]
-            if sum(len(part[0]) for part in parts) > 2_000_000:
+            if sum(len(part[0]) for part in parts) > 1_000_000:
                 yield row_batch()
         if parts:
             yield row_batch()
@@ -180,13 +180,14 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
                 start_passes: int = 20, passes: int = 1, seed: int = 42) -> MarkovModel:
     """Train by Baum-Welch: ``passes`` over all texts, each from counts added up across partitions.
 
-    The first of them starts from a model that ``start_passes`` over at most ``start_rows`` texts have made of a random one.
+    The first of them starts from a model that ``start_passes`` over about ``start_rows`` texts have made of a random one.
     """
     overall = np.concatenate([vocabulary.counts, vocabulary.class_counts]) + 0.5
     overall /= overall.sum()
     random = np.random.default_rng(seed)
     model = fitted(np.ones(states), 20 * np.eye(states) + 1, overall[:, None] * random.gamma(1, 1, (len(overall), states)) * 1e5, overall)
-    chosen = docs.select(f"`{text}`").orderBy(F.xxhash64(F.lit(seed), f"`{text}`"), f"`{text}`").limit(start_rows).toArrow()
+    share = min(1.0, start_rows / max(1, int(vocabulary.counts[vocabulary.end])))
+    chosen = docs.select(f"`{text}`").sample(share, seed).toArrow()
     sample = pc.fill_null(chosen[text].combine_chunks(), "").cast(pa.string())
     if not len(sample):
         return model
@@ -200,7 +201,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
         def expect(batches) -> Iterator[pa.RecordBatch]:
             vocabulary, model = shared.value
             total = 0
-            for _, texts in text_blocks(batches, text):
+            for _, texts in text_blocks(batches, text, 2 << 20):
                 found = model.expected(*trained_parts(*vocabulary.symbols(*words_of(texts))[:2]))
                 total = total + np.concatenate([found[0][None], *found[1:]])
             if not np.isscalar(total):
@@ -240,7 +241,7 @@ def score_texts(docs: DataFrame, trained_on: Column, *, key: str = "doc_id", tex
         base = np.concatenate([np.log10(vocabulary.counts + 0.5), np.zeros(N_CLASSES)]) - every
         within = np.concatenate([np.zeros(frequent), -np.log10(vocabulary.class_counts + 0.5 * (vocabulary.class_words + 1))])
         known = np.concatenate([vocabulary.counts > 0, np.zeros(N_CLASSES, bool)])
-        for batch, texts in text_blocks(batches, max_bytes=16 << 20):
+        for batch, texts in text_blocks(batches, max_bytes=8 << 20):
             words, ends = words_of(texts)
             symbols, offsets, rare = vocabulary.symbols(words, ends)
             found = model.forward(symbols, offsets) / math.log(10) + np.add.reduceat(within[symbols], offsets[:-1])
