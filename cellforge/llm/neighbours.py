@@ -98,9 +98,12 @@ def train_neighbours(docs: DataFrame, labels: DataFrame, label: str, *, key: str
                                               pa.array([row.tobytes() for row in counts], pa.binary())], names=["key", "label", "counts"])
 
     found = sorted(rows.mapInArrow(count, "key string, label double, counts binary").collect())
-    counts = np.array([np.frombuffer(row["counts"], "<i4") for row in found], np.int64).reshape(-1, N_TERMS)
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    terms = unit(np.log1p(counts).astype(np.float32) * weights)
+    terms = np.empty((len(found), N_TERMS), np.float32)
+    for row, one in zip(terms, found):
+        row[:] = np.log1p(np.frombuffer(one["counts"], "<i4"))
+    weights = (np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1).astype(np.float32)
+    terms *= weights
+    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms)), 1e-12)[:, None]
     directions = np.linalg.eigh(terms.T @ terms)[1][:, ::-1][:, :dimensions].astype(np.float32)
     return NeighbourModel(weights, directions, unit(terms @ directions), np.array([row["label"] for row in found]), neighbours)
 

@@ -108,30 +108,27 @@ def _keys(batches) -> Iterator[pa.RecordBatch]:
                         names=["key", "probe", "fingerprint"])
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what the given ones connect, fewer than there are nodes."""
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each node to the smallest one that the given links reach: fewer than there are nodes."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     left, right = ends[: len(a)], ends[len(a) :]
-    root, kept = np.arange(len(nodes)), []
-    while True:
+    root = np.arange(len(nodes))
+    while len(left):
         u, v = root[left], root[right]
-        open_ = np.flatnonzero(u != v)
-        if not len(open_):
-            kept = np.concatenate(kept) if kept else np.empty(0, np.int64)
-            return nodes[left[kept]], nodes[right[kept]]
-        left_, right_ = np.minimum(u, v)[open_], np.maximum(u, v)[open_]
-        # Each larger root joins one smaller root, so no circle arises.
-        joined, chosen = np.unique(right_, return_index=True)
-        root[joined] = left_[chosen]
-        kept.append(np.arange(len(a))[open_[chosen]])
+        open_ = u != v
+        left, right = left[open_], right[open_]
+        # Each larger root joins a smaller one, so no circle arises.
+        np.minimum.at(root, np.maximum(u, v)[open_], np.minimum(u, v)[open_])
         while not np.array_equal(root, root[root]):
             root = root[root]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
 
 
 def _near(batches) -> Iterator[pa.RecordBatch]:
-    """Links between fingerprints that share a key, from rows sorted by key with the own codewords' rows first.
+    """Links that join near fingerprints which share a key, from rows sorted by key with the own codewords' rows first.
 
-    Only links that connect something new within the task are passed on, however many copies share a key.
+    Each fingerprint is passed on with the smallest one that it is joined to in this task, however many share a key.
     """
     found = [[], []]
 
@@ -140,7 +137,7 @@ def _near(batches) -> Iterator[pa.RecordBatch]:
         found[0].append(a[near])
         found[1].append(b[near])
         if sum(map(len, found[0])) > COMPARED:
-            a, b = spanning_links(*map(np.concatenate, found))
+            a, b = star_links(*map(np.concatenate, found))
             found[0][:], found[1][:] = [a], [b]
 
     def compare(key: np.ndarray, probe: np.ndarray, prints: np.ndarray) -> None:
@@ -171,12 +168,12 @@ def _near(batches) -> Iterator[pa.RecordBatch]:
     if len(rest[0]):
         compare(*rest)
     if found[0]:
-        a, b = spanning_links(*map(np.concatenate, found))
+        a, b = star_links(*map(np.concatenate, found))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints (long) with up to three differing bits, directly or through others."""
+    """Links ``a``, ``b`` that join the same fingerprints (distinct longs) as all pairs with up to three differing bits do."""
     keys = prints.mapInArrow(_keys, "key long, probe boolean, fingerprint long")
     return keys.repartition("key").sortWithinPartitions("key", "probe").mapInArrow(_near, "a long, b long")
 
