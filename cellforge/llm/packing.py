@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from cellforge.llm.blocks import text_blocks
 from cellforge.session import cut_lineage
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, *, key: str = "doc_id", text:
     fields = docs.select(f"`{key}`").schema
     for name, kind in {"piece": "integer", "start": "long", "length": "long", "ids_crc32": "long"}.items():
         fields = fields.add(name, kind)
-    fields = fields.add("ids", "array<int>") if keep_ids else fields
+    fields = fields.add("ids", ArrayType(IntegerType())) if keep_ids else fields
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         encode = byte_pair_encoding(ranks_file).encode_ordinary
