@@ -32,6 +32,11 @@ TOKEN_PATTERN = f"{URL}|{HANDLE}|{HASHTAG}|{WORD}"
 # running sums of their lengths are code-point offsets.
 SPAN_PATTERN = f"(?s){TOKEN_PATTERN}|{SPACE_CHAR}+|."
 
+# The same for Spark: a word's parts are never given back, so that a long run of apostrophes
+# does not fill Java's stack. Other engines do not know this syntax.
+SPARK_TOKENS = TOKEN_PATTERN.replace(WORD, f"{WORD}+")
+SPARK_SPANS = SPAN_PATTERN.replace(WORD, f"{WORD}+")
+
 # Sentence-ending characters and the sentence-split cover: a run of them followed by
 # white space or the end, else any run of other characters or a single ending character.
 SPLIT_CHARS = "[.!?…]"
@@ -47,7 +52,7 @@ SPACE_ONLY = rf"^{SPACE_CHAR}+$"
 
 def word_tokens(text: Column) -> Column:
     """Word tokens of ``text`` in order, case kept; punctuation and emoji only separate."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(text, F.lit(SPARK_TOKENS), 0)
 
 
 def terms(text: Column) -> Column:
@@ -57,7 +62,7 @@ def terms(text: Column) -> Column:
 
 def cover(text: Column) -> Column:
     """Every character of ``text`` as tokens, white-space runs and single other characters."""
-    return F.regexp_extract_all(text, F.lit(SPAN_PATTERN), 0)
+    return F.regexp_extract_all(text, F.lit(SPARK_SPANS), 0)
 
 
 def element_kind(element: Column) -> Column:

@@ -24,7 +24,9 @@ def fit_kmeans(vectors: DataFrame, k: int = 2, max_iter: int = 10, seed: int = 1
 
 
 def centres_of(model: KMeansModel) -> list[list[float]]:
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    """All ``k`` centres; when equal vectors were drawn as starts, the last centre stands for those merged with it."""
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    return centres + [list(centres[-1]) for _ in range(model.getK() - len(centres))]
 
 
 def nearest_centre(vector: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
@@ -39,7 +41,9 @@ def nearest_centre(vector: Column, centres: Sequence[Sequence[float]]) -> tuple[
 
 def assign(vectors: DataFrame, centres: Sequence[Sequence[float]], key: str = "row_key",
            vector: str = "vector") -> DataFrame:
-    """``(key, cluster, distance)`` for every vector against fixed centres."""
+    """``(key, cluster, distance)`` for every vector against fixed centres; no rows without centres."""
+    if not centres:
+        return vectors.limit(0).select(key, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     cluster, distance = nearest_centre(F.col(vector), centres)
     return vectors.select(key, cluster.alias("cluster"), distance.alias("distance"))
 

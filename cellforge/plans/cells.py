@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from cellforge.operators import cells as C
 from cellforge.session import scratch_path
 from cellforge.sources import cell_store
-from cellforge.sources.tables import read_table
+from cellforge.sources.tables import read_table, table_path
 
 
 def _cells(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "post_cells")
 
 
-def write_cell_snapshot(cells: DataFrame, path: str, version: int = 0) -> DataFrame:
-    """Compact a cell table into its snapshot and commit it as a version at ``path``."""
-    cell_store.commit(C.cell_snapshot(cells), path, version)
+def write_cell_snapshot(cells: DataFrame, path: str) -> DataFrame:
+    """Compact a cell table into its snapshot and commit it as the newest version at ``path``."""
+    cell_store.commit_next(C.cell_snapshot(cells), path)
     return cell_store.read_latest(cells.sparkSession, path, cell_store.CELL_SCHEMA)
 
 
@@ -145,17 +145,51 @@ def upsert_cells(spark: SparkSession, table_dir: str, cutoff: dt.datetime = UPSE
                  table_path: str | None = None) -> DataFrame:
     """Merge the versions at or after ``cutoff`` into the snapshot of the versions before it.
 
-    The stored snapshot is committed as version 0 of the table and the merge as
-    version 1, so version 0 stays readable until the merge has been written.
+    The stored snapshot is committed as the table's next version and the merge as the
+    one after, so the former stays readable until the merge has been written.
     """
     cells = _cells(spark, table_dir)
     ts_cut = F.lit(cutoff).cast("timestamp")
     path = table_path or scratch_path(spark, "upsert_cells")
-    cell_store.commit(C.cell_snapshot(cells.where(F.col("ts") < ts_cut)), path, 0)
+    cell_store.commit_next(C.cell_snapshot(cells.where(F.col("ts") < ts_cut)), path)
     stored = cell_store.read_latest(spark, path, cell_store.CELL_SCHEMA)
     merged = C.merge_versions(stored, cells.where(F.col("ts") >= ts_cut))
-    cell_store.commit(merged, path, 1)
+    cell_store.commit_next(merged, path)
     return cell_store.read_latest(spark, path, cell_store.CELL_SCHEMA)
 
 
 UPSERT_CELLS_SQL = CELL_SNAPSHOT_SQL
+
+REVIEW_STATUSES = ("dStatus", "rStatus", "adStatus", "atStatus")
+
+
+def annotation_review_queue(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Annotated posts with a review status still open, with their forum, as the reviewers' work list.
+
+    Annotation sets each status to 0; the newest review cell, if there is one, replaces it.
+    """
+    cells = _cells(spark, table_dir)
+    reviews = spark.read.parquet(table_path(table_dir, "review_cells"))
+    current = C.current_values(reviews, {name: ("f", name) for name in REVIEW_STATUSES})
+    forums = C.current_values(cells, {"forum": ("p", "forum")})
+    status = [F.when(F.coalesce(name, F.lit("0")) == "0", F.lit(name)) for name in REVIEW_STATUSES]
+    open_ = (C.posts_to_annotate(cells, False).select("row_key").join(current, "row_key", "left")
+             .select("row_key", F.array_compact(F.array(*status)).alias("open_statuses")).where(F.size("open_statuses") > 0)
+             .join(forums, "row_key", "left"))
+    sizes = open_.groupBy(F.col("forum").alias("of")).agg(F.count("*").alias("forum_posts"))
+    return (open_.join(sizes, F.col("forum").eqNullSafe(F.col("of")))
+            .select("forum", "row_key", "open_statuses", "forum_posts"))
+
+
+ANNOTATION_REVIEW_QUEUE_SQL = f"""
+WITH posts AS (
+  SELECT row_key, {_current_cell_sql('message', 'p', 'message')}, {_current_cell_sql('forum', 'p', 'forum')}
+  FROM post_cells GROUP BY row_key),
+reviews AS (SELECT row_key, qualifier, arg_max(value, (ts, seq)) AS value FROM review_cells WHERE family = 'f' GROUP BY ALL),
+open AS (
+  SELECT p.forum, p.row_key, list(s.name ORDER BY s.at) AS open_statuses
+  FROM posts p CROSS JOIN (SELECT unnest({list(REVIEW_STATUSES)}) AS name, unnest([1, 2, 3, 4]) AS at) s
+  LEFT JOIN reviews r ON r.row_key = p.row_key AND r.qualifier = s.name
+  WHERE p.message IS NOT NULL AND coalesce(r.value, '0') = '0' GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY forum) AS forum_posts FROM open
+"""

@@ -2,7 +2,7 @@
 
 Jobs that report on one subject and instructor take them as parameters; left
 out, they use the dashboard's default choice, the pair of the first complete
-line.
+line, or of the first one that fits the parameter given alone.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ def _grades(spark: SparkSession, table_dir: str) -> DataFrame:
 def _pair(grades: DataFrame, subject: str | None, instructor: str | None) -> tuple[str, str]:
     if subject is not None and instructor is not None:
         return subject, instructor
-    default = G.default_choice(grades)
-    if default is None:
-        return "", ""
-    return subject if subject is not None else default[0], (
-        instructor if instructor is not None else default[1])
+    if subject is not None:
+        grades = grades.where(F.col("subject") == subject)
+    elif instructor is not None:
+        grades = grades.where(F.col("primary_instructor") == instructor)
+    return G.default_choice(grades) or (subject or "", instructor or "")
 
 
 _COMPLETE = "SELECT * FROM grade_records WHERE " + " AND ".join(
@@ -166,3 +166,38 @@ INGEST_GRADE_RECORDS_SQL = "SELECT line_no, reason IS NULL AS valid, reason FROM
         "a_plus", "a", "a_minus", "b_plus", "b", "b_minus", "c_plus", "c", "c_minus",
         "d_plus", "d", "d_minus", "f", "w", "primary_instructor"]) + " END AS reason"
 ) + " FROM grade_records)"
+
+
+def compare_course_instructors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each course taught by several instructors, each one's grade shares beside those of all others.
+
+    Spelling variants of an instructor (case, outer white space) are one person. Counts are summed per course and
+    instructor first, so what is compared is small however many lines a course has.
+    """
+    course = ["subject", "course_title"]
+    instructor = F.lower(F.regexp_replace("primary_instructor", r"^\s+|\s+$", ""))
+    sums = (G.complete_lines(_grades(spark, table_dir)).groupBy(*course, instructor.alias("instructor"))
+            .agg(*[F.sum(grade).alias(grade) for grade in G.SUMMED_GRADES]))
+    long = (sums.withColumn("total", sum(F.col(grade) for grade in G.SUMMED_GRADES))
+            .unpivot([*course, "instructor", "total"], G.SUMMED_GRADES, "grade", "count"))
+    everyone = long.groupBy(*course, "grade").agg(F.sum("count").alias("all"), F.sum("total").alias("all_totals"), F.count("*").alias("instructors"))
+
+    def share(part, whole):
+        return F.when(whole != 0, part / whole)
+
+    return (long.join(everyone.where("instructors > 1"), [*course, "grade"])
+            .select(*course, "instructor", "grade", "count", share(F.col("count"), F.col("total")).alias("share"),
+                    share(F.col("all") - F.col("count"), F.col("all_totals") - F.col("total")).alias("others_share")))
+
+
+_INSTRUCTOR_SUMS = (f"SELECT subject, course_title, lower(trim(primary_instructor)) AS instructor, {_SUMS} "
+                    f"FROM ({_COMPLETE}) GROUP BY ALL")
+COMPARE_COURSE_INSTRUCTORS_SQL = f"""
+WITH long AS (UNPIVOT ({_INSTRUCTOR_SUMS}) ON {_GRADE_LIST} INTO NAME grade VALUE count),
+t AS (SELECT *, sum(count) OVER (PARTITION BY subject, course_title, instructor) AS total FROM long),
+e AS (SELECT *, sum(count) OVER c AS every, sum(total) OVER c AS totals, count(*) OVER c AS n
+      FROM t WINDOW c AS (PARTITION BY subject, course_title, grade))
+SELECT subject, course_title, instructor, grade, count::BIGINT AS count,
+       count / nullif(total, 0) AS share, (every - count) / nullif(totals - total, 0) AS others_share
+FROM e WHERE n > 1
+"""

@@ -172,3 +172,17 @@ FROM steps s JOIN pos p ON p.batch_id = s.batch_id AND p.left_position = s.l
                         AND p.right_position = s.r
 WHERE s.step > 0
 """)
+
+
+def match_quality_by_batch(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per matching batch the accepted pairs, their mean and smallest cosine, and those that share no term.
+
+    A batch with documents on one side only has no pairs and null scores.
+    """
+    docs = _docs(spark, table_dir)
+    quality = match(docs).groupBy("batch_id").agg(
+        F.count("*").alias("pairs"), F.avg("score").alias("mean_score"), F.min("score").alias("min_score"),
+        F.count_if(F.col("score") == 0).alias("zero_pairs"))
+    return (docs.select("batch_id").distinct().join(quality, "batch_id", "left")
+            .select("batch_id", F.coalesce("pairs", F.lit(0)).alias("pairs"), "mean_score", "min_score",
+                    F.coalesce("zero_pairs", F.lit(0)).alias("zero_pairs")))

@@ -106,3 +106,14 @@ def classify_relations(spark: SparkSession, table_dir: str, model_path: str | No
     """Train on the candidates and label them; accuracy is reported by ``run_classify``."""
     return run_classify(spark, _candidates(spark, table_dir),
                         model_path or scratch_path(spark, "relation_svm")).predictions
+
+
+def relation_accuracy_by_forum(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
+    """Where the trained classifier errs on its own training rows, by forum and negation as stored."""
+    run = run_train(spark, _candidates(spark, table_dir), model_path or scratch_path(spark, "relation_svm"))
+    rows = validate(_candidates(spark, table_dir)).where("valid").drop("valid", "reason")
+    scored = M.predict(run.model, rows).select("forum", "negation", M.label_of(F.col("rel_type")).alias("label"), F.col("prediction_").alias("prediction"))
+    return scored.groupBy("forum", "negation").agg(
+        F.count("*").alias("candidates"), F.count_if("label = 0 AND prediction = 1").alias("false_valid"),
+        F.count_if("label = 1 AND prediction = 0").alias("false_invalid"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))

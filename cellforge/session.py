@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
-    Uses the checkpoint folder the session names (``spark.checkpoint.dir``);
-    when none is named, falls back to the session's warehouse folder, which a
-    cluster also places on shared storage.
+    This is the checkpoint folder that the session names (``spark.checkpoint.dir``).
+    Where none is named, a session on one machine uses its warehouse folder; on a
+    cluster, whose executors may not see that folder, this is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

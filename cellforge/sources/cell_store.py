@@ -100,6 +100,16 @@ def commit(df: DataFrame, path: str, key: int) -> bool:
     return True
 
 
+def commit_next(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the newest version of the table at ``path`` and return its key.
+
+    Batch jobs use this: a second run on a path replaces what the first one wrote.
+    """
+    key = max(committed_keys(df.sparkSession, path), default=-1) + 1
+    commit(df, path, key)
+    return key
+
+
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     return _read_or_none(spark, f"{path}/_commits", _COMMITS_SCHEMA)
 
