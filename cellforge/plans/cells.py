@@ -193,3 +193,22 @@ open AS (
   WHERE p.message IS NOT NULL AND coalesce(r.value, '0') = '0' GROUP BY ALL)
 SELECT *, count(*) OVER (PARTITION BY forum) AS forum_posts FROM open
 """
+
+
+def write_forum_tables(spark: SparkSession, table_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write every post's current cells to the cell table of its forum and read all tables back.
+
+    One job writes to all tables and creates those that are missing. Posts without a forum go to table ``posts``.
+    """
+    path = output_path or scratch_path(spark, "forum_tables")
+    cells = _cells(spark, table_dir)
+    forum = F.when(F.col("forum") != "", F.col("forum")).otherwise("posts")
+    targets = C.current_values(cells, {"forum": ("p", "forum")}).select("row_key", forum.alias("target_table"))
+    cell_store.write_by_target_table(C.cell_snapshot(cells).join(targets, "row_key"), path)
+    return cell_store.read_target_tables(spark, path)
+
+
+WRITE_FORUM_TABLES_SQL = f"""
+WITH forums AS (SELECT row_key, {_current_cell_sql('forum', 'p', 'forum')} FROM post_cells GROUP BY row_key)
+SELECT coalesce(nullif(forum, ''), 'posts') AS target_table, c.* FROM ({CELL_SNAPSHOT_SQL}) c JOIN forums USING (row_key)
+"""

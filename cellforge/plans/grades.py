@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellforge.operators import grades as G
 from cellforge.session import scratch_path
-from cellforge.sources.tables import read_table
+from cellforge.sources.tables import read_csv_table, read_table
 
 
 def _grades(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -201,3 +201,8 @@ SELECT subject, course_title, instructor, grade, count::BIGINT AS count,
        count / nullif(total, 0) AS share, (every - count) / nullif(totals - total, 0) AS others_share
 FROM e WHERE n > 1
 """
+
+
+def load_grade_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Complete grade lines of the CSV files at ``path``, as the dashboard loads them."""
+    return G.complete_lines(read_csv_table(spark, path, "grade_records"))

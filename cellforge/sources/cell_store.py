@@ -73,12 +73,12 @@ def write_by_target_table(cells: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("target_table").parquet(path))
 
 
-def read_target_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_target_tables(spark: SparkSession, path: str) -> DataFrame:
+    """The current cells of all tables below ``path``, each with its ``target_table``; a filter on it reads that table alone."""
     schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("target_table", T.StringType())])
-    df = _read_or_none(spark, path, schema)
-    if df is None:
-        return spark.createDataFrame([], CELL_SCHEMA)
-    return df.where(F.col("target_table") == table).drop("target_table")
+    newest = F.max_by(F.struct("ts", "seq", "value"), F.struct("ts", "seq"))
+    return (spark.read.schema(schema).parquet(path).groupBy("target_table", "row_key", "family", "qualifier")
+            .agg(newest.alias("cell")).select("target_table", "row_key", "family", "qualifier", "cell.*"))
 
 
 def commit(df: DataFrame, path: str, key: int) -> bool:

@@ -8,6 +8,7 @@ and push filters from the first operator on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GRADE_COLUMNS_ALL = [
@@ -85,15 +86,20 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan CSV files at ``path`` (a file, folder or glob) with table ``name``'s declared schema.
+#: Texts that stand for a missing value in a CSV field, compared exactly.
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+           "NaN", "None", "n/a", "nan", "null")
 
-    The files carry a header line; a doubled quote inside a quoted field is a
-    literal quote, and only an empty field is missing, so the text ``NA``
-    stays text. ``FAILFAST`` makes a line that does not fit the schema stop
-    the scan rather than turn silently into nulls.
+
+def read_csv_table(spark: SparkSession, path: str, name: str, line_end: str = "\n") -> DataFrame:
+    """Scan CSV files at ``path`` (a file, folder or glob) as table ``name``, with its declared types.
+
+    The files carry a header line, and lines end in ``line_end``; a doubled quote inside a quoted field is a literal quote. Fields may hold line
+    breaks, so a file is read by one task: give a large table many files. Empty fields and ``MISSING`` markers are null,
+    quoted or not. A field that does not fit its type stops the scan rather than turn silently into a null.
     """
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("mode", "FAILFAST")
-            .csv(path))
+    schema = SCHEMAS[name]
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    lines = (spark.read.schema(text).option("header", True).option("quote", '"').option("escape", '"')
+             .option("multiLine", True).option("lineSep", line_end).option("mode", "FAILFAST").csv(path))
+    return lines.select(*[F.when(~F.col(f.name).isin(*MISSING), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

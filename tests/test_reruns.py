@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 
@@ -13,7 +14,7 @@ from cellforge.operators import cluster
 from cellforge.plans import annotate, cells, forum, grades
 from cellforge.sources import cell_store
 from cellforge.sources.forum import decode_cells, parse_rows
-from cellforge.sources.tables import read_table
+from cellforge.sources.tables import SCHEMAS, read_table
 from tests.conftest import duck_for
 
 NOW = dt.datetime(2025, 5, 1)
@@ -72,12 +73,22 @@ def test_equal_vectors_still_make_two_clusters(spark):
     assert cluster.assign(vectors, []).count() == 0
 
 
+def test_csv_fields_come_back_unchanged(spark, tmp_dir):
+    header = [f.name for f in SCHEMAS["grade_records"].fields]
+    odd = ' a "quoted", \\ back\\slash\r\nline é '
+    lines = [[k, 2025, "fa", "2025-fa", "CS", 1, title, *[0] * 14, "Doe, J"] for k, title in enumerate([odd, "NA", "", "na", "n/a"])]
+    with open(f"{tmp_dir}/part.csv", "w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\n").writerows([header, *lines])
+    found = grades.load_grade_csv(spark, tmp_dir).orderBy("line_no").collect()
+    assert [(row["line_no"], row["course_title"]) for row in found] == [(0, odd), (3, "na")]
+
+
 def plain(rows):
-    return sorted((tuple(round(v, 9) if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in row) for row in rows), key=repr)
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else tuple(v) if isinstance(v, list) else v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row) for row in rows), key=repr)
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-@pytest.mark.parametrize("job, sql", [(cells.annotation_review_queue, cells.ANNOTATION_REVIEW_QUEUE_SQL), (grades.compare_course_instructors, grades.COMPARE_COURSE_INSTRUCTORS_SQL)])
+@pytest.mark.parametrize("job, sql", [(cells.write_forum_tables, cells.WRITE_FORUM_TABLES_SQL), (cells.annotation_review_queue, cells.ANNOTATION_REVIEW_QUEUE_SQL), (grades.compare_course_instructors, grades.COMPARE_COURSE_INSTRUCTORS_SQL)])
 def test_reports_match_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     found = duck_for(tables).execute(sql)
