@@ -114,6 +114,6 @@ def relation_accuracy_by_forum(spark: SparkSession, table_dir: str, model_path:
     rows = validate(_candidates(spark, table_dir)).where("valid").drop("valid", "reason")
     scored = M.predict(run.model, rows).select("forum", "negation", M.label_of(F.col("rel_type")).alias("label"), F.col("prediction_").alias("prediction"))
     return scored.groupBy("forum", "negation").agg(
-        F.count("*").alias("candidates"), F.count_if("label = 0 AND prediction = 1").alias("false_valid"),
-        F.count_if("label = 1 AND prediction = 0").alias("false_invalid"),
+        F.count("*").alias("candidates"), F.count_if(F.expr("label = 0 AND prediction = 1")).alias("false_valid"),
+        F.count_if(F.expr("label = 1 AND prediction = 0")).alias("false_invalid"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))

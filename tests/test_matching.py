@@ -92,3 +92,17 @@ def test_weights_have_unit_length(spark, sf01):
     from pyspark.sql import functions as F
     norms = w.groupBy("batch_id", "side", "position").agg(F.sum(F.col("weight") ** 2).alias("n"))
     assert norms.where(F.abs(F.col("n") - 1.0) > 1e-9).count() == 0
+
+
+def test_quality_by_batch_sums_up_the_matches(spark, sf001):
+    from cellforge.plans import matching
+
+    rows = {r["batch_id"]: r for r in matching.match_quality_by_batch(spark, sf001).collect()}
+    scores = {}
+    for r in matching.match_documents(spark, sf001).collect():
+        scores.setdefault(r["batch_id"], []).append(r["score"])
+    assert set(scores) <= set(rows)
+    for batch, row in rows.items():
+        found = scores.get(batch, [])
+        assert row["pairs"] == len(found) and row["zero_pairs"] == found.count(0.0)
+        assert not found or (row["min_score"] == min(found) and abs(row["mean_score"] - sum(found) / len(found)) < 1e-9)
