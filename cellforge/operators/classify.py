@@ -1,26 +1,21 @@
-"""Relation classification: one-hot features and a linear soft-margin SVM with Spark ML.
+"""Relation classification: one-hot features and a linear soft-margin SVM.
 
 Categorical columns are one-hot encoded with one indicator per level, levels
 sorted by code point and none dropped; a null or unseen level gives all
-zeros. Numeric features are appended unscaled. The fitted pipeline (indexers,
-encoder, assembler, SVM) is one ``PipelineModel``, so levels, weights and
-intercept save and load together.
+zeros. Numeric features are appended unscaled. Rows carry the positions of
+their indicators, never the zeros between them.
 
-Spark's ``LinearSVC`` minimises ``mean(hinge) + regParam/2 * |w|^2`` with an
-unpenalised intercept, which has the same minimiser as
-``0.5 * |w|^2 + C * sum(hinge)`` when ``regParam = 1 / (C * n)``.
+A trained model is a table with one row per feature and one for the intercept.
+It is saved as Parquet, and prediction joins it to the rows by level.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellforge.session import fit_partitions
+from cellforge.operators import svm
+from cellforge.session import cut_lineage
 
 CATEGORICAL = ["drug_text", "effect_text", "trigger_word", "negation", "forum"]
 NUMERIC = ["distance", "drugs_in_between", "se_in_between", "sentences_in_between"]
@@ -40,72 +35,66 @@ def unfit_reason(df: DataFrame) -> Column:
     return reason
 
 
-def levels(df: DataFrame) -> dict[str, list[str]]:
-    """Each categorical column's distinct non-null values, sorted by code point (one pass)."""
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL]).first()
-    return {c: list(row[c] or []) for c in CATEGORICAL}
+def levels(df: DataFrame) -> DataFrame:
+    """``(index, column, level)``: each categorical column's distinct non-null values in order, numbered through."""
+    values = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(c).alias("column"), F.col(c).alias("level"))
+                       for i, c in enumerate(CATEGORICAL)])
+    found = df.select(F.inline(values)).where(F.col("level").isNotNull()).distinct()
+    index = F.row_number().over(Window.orderBy("place", "level")) - 1
+    return cut_lineage(found.select(index.alias("index"), "column", "level"))
 
 
-def _encoding_stages(level_map: dict[str, list[str]]):
-    # Null and unseen values go to the indexer's extra last bucket, which dropLast removes.
-    indexers = [StringIndexerModel.from_labels(level_map[c], inputCol=c, outputCol=f"{c}__idx",
-                                               handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}__hot" for c in CATEGORICAL], dropLast=True)
-    assembler = VectorAssembler(inputCols=[f"{c}__hot" for c in CATEGORICAL] + NUMERIC,
-                                outputCol="features_vec", handleInvalid="keep")
-    return indexers, encoder, assembler
-
-
-def feature_names(level_map: dict[str, list[str]]) -> list[str]:
-    return [f"{c}={v}" for c in CATEGORICAL for v in level_map[c]] + NUMERIC
+def _by_level(df: DataFrame, table: DataFrame, value: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` joined to the table's ``value`` for the level of each categorical column, and those values."""
+    found = []
+    for c in CATEGORICAL:
+        own = table.where(F.col("column") == c).select(F.col("level").alias(f"{c}__level"), F.col(value).alias(f"{c}__value"))
+        df = df.join(own, F.col(c) == F.col(f"{c}__level"), "left").drop(f"{c}__level")
+        found.append(F.col(f"{c}__value"))
+    return df, found
 
 
 def one_hot_features(df: DataFrame) -> DataFrame:
     """``(system_id, features, label)``: indicators per level, then numerics as stored (null stays null)."""
-    level_map = levels(df)
-    indexers, encoder, _ = _encoding_stages(level_map)
-    fitted = Pipeline(stages=[*indexers, encoder]).fit(df)
-    hot = fitted.transform(df)
-    parts = [vector_to_array(F.col(f"{c}__hot")) for c in CATEGORICAL]
+    table = levels(df)
+    positions = F.sequence(F.lit(0), F.lit(table.count() - 1)) if not table.isEmpty() else F.array().cast("array<int>")
+    placed, found = _by_level(df, table, "index")
+    hot = F.array(*found)
+    indicators = F.transform(positions, lambda i: F.coalesce(F.array_contains(hot, i), F.lit(False)).cast("double"))
     numeric = F.array(*[F.col(c).cast("double") for c in NUMERIC])
-    return hot.select("system_id", F.concat(*parts, numeric).alias("features"),
-                      label_of(F.col("rel_type")).alias("label"))
-
-
-def fit_svm(train: DataFrame, level_map: dict[str, list[str]], c: float = 1.0,
-            max_iter: int = 200, tol: float = 1e-8) -> PipelineModel:
-    """Fit encoding (with the given levels) and a linear SVM on rows with every numeric present."""
-    n = train.count()
-    indexers, encoder, assembler = _encoding_stages(level_map)
-    svm = LinearSVC(featuresCol="features_vec", labelCol="label_d", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    data = fit_partitions(train.withColumn("label_d", label_of(F.col("rel_type")).cast("double")), n)
-    return Pipeline(stages=[*indexers, encoder, assembler, svm]).fit(data)
-
-
-def svm_of(model: PipelineModel) -> LinearSVCModel:
-    return model.stages[-1]
-
-
-def model_levels(model: PipelineModel) -> dict[str, list[str]]:
-    return {c: list(stage.labels) for c, stage in zip(CATEGORICAL, model.stages[:len(CATEGORICAL)])}
-
-
-def weights_table(model: PipelineModel) -> list[tuple[int, str, float]]:
-    """``(index, name, weight)`` per feature plus ``(-1, 'intercept', b)``."""
-    svm = svm_of(model)
-    names = feature_names(model_levels(model))
-    rows = [(i, n, float(w)) for i, (n, w) in enumerate(zip(names, svm.coefficients.toArray()))]
-    return rows + [(-1, "intercept", float(svm.intercept))]
-
-
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` plus ``margin`` (w.x + b) and ``prediction`` (1 when margin > 0); null when a numeric is missing."""
-    scored = model.transform(df)
-    missing = F.lit(False)
+    return placed.select("system_id", F.concat(indicators, numeric).alias("features"),
+                         label_of(F.col("rel_type")).alias("label"))
+
+
+def fit_svm(train: DataFrame, table: DataFrame, c: float = 1.0) -> DataFrame:
+    """``(index, name, column, level, weight)`` of a linear SVM on rows with every numeric present.
+
+    ``table`` has the levels to encode. The intercept has index -1.
+    """
+    placed, found = _by_level(train, table, "index")
+    rows = placed.select(
+        F.array(*[F.coalesce(at, F.lit(-1)) for at in found]).alias("hot"),
+        F.array(*[F.col(name).cast("double") for name in NUMERIC]).alias("numbers"),
+        (2.0 * label_of(F.col("rel_type")) - 1.0).alias("sign"))
+    n_levels = table.count()
+    weights = svm.fit(rows, n_levels, len(NUMERIC), c).tolist()
+    spark = train.sparkSession
+    by_level = spark.createDataFrame(list(enumerate(weights[:n_levels])), "index int, weight double")
+    others = [(n_levels + i, name, name, None, weights[n_levels + i]) for i, name in enumerate(NUMERIC)]
+    others.append((-1, "intercept", None, None, weights[-1]))
+    return (table.join(by_level, "index").select("index", F.concat_ws("=", "column", "level").alias("name"), "column", "level", "weight")
+            .unionByName(spark.createDataFrame(others, "index int, name string, column string, level string, weight double")))
+
+
+def predict(model: DataFrame, df: DataFrame) -> DataFrame:
+    """``df`` plus ``margin`` (w.x + b) and ``prediction_`` (1 when margin > 0); null when a numeric is missing."""
+    fixed = {row["name"]: row["weight"] for row in model.where(F.col("level").isNull()).collect()}
+    scored, found = _by_level(df, model.where(F.col("level").isNotNull()), "weight")
+    margin = F.lit(fixed["intercept"])
+    for weight in found:
+        margin = margin + F.coalesce(weight, F.lit(0.0))
     for c in NUMERIC:
-        missing = missing | F.col(c).isNull() | F.isnan(F.col(c))
-    margin = F.when(~missing, vector_to_array(F.col("rawPrediction"))[1])
-    prediction = F.when(margin.isNotNull(), (margin > 0).cast("int"))
-    return scored.withColumn("margin", margin).withColumn("prediction_", prediction)
+        margin = margin + F.col(c) * F.lit(fixed[c])
+    margin = F.when(unfit_reason(df).isNull(), margin)
+    return (scored.withColumn("margin", margin).withColumn("prediction_", (F.col("margin") > 0).cast("int"))
+            .drop(*[f"{c}__value" for c in CATEGORICAL]))

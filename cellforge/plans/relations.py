@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,32 +45,30 @@ def one_hot_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 @dataclass
 class TrainRun:
-    model: PipelineModel
+    model: DataFrame
     model_path: str
     rows_used: int
     rows_left_out: int
 
 
 def run_train(spark: SparkSession, candidates: DataFrame, model_path: str, c: float = 1.0) -> TrainRun:
-    """Fit the SVM on rows with every numeric feature present and save the pipeline.
+    """Fit the SVM on rows with every numeric feature present and save its table of weights.
 
     Levels come from all candidates, so the features match ``one_hot_features``.
     """
-    level_map = M.levels(candidates)
     checked = validate(candidates)
     train = checked.where("valid").drop("valid", "reason").cache()
     used = train.count()
     left_out = checked.where(~F.col("valid")).count()
-    model = M.fit_svm(train, level_map, c)
-    model.write().save(model_path)
+    M.fit_svm(train, M.levels(candidates), c).write.parquet(model_path)
     train.unpersist()
-    return TrainRun(PipelineModel.load(model_path), model_path, used, left_out)
+    return TrainRun(spark.read.parquet(model_path), model_path, used, left_out)
 
 
 def train_relation_svm(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
     """Weights and intercept of a linear SVM (C = 1) on the one-hot relation features."""
     run = run_train(spark, _candidates(spark, table_dir), model_path or scratch_path(spark, "relation_svm"))
-    return spark.createDataFrame(M.weights_table(run.model), "index int, name string, weight double")
+    return run.model.select("index", "name", "weight")
 
 
 def predict_relations(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
@@ -79,7 +76,7 @@ def predict_relations(spark: SparkSession, table_dir: str, model_path: str | Non
     path = model_path
     if path is None:
         path = run_train(spark, _candidates(spark, table_dir), scratch_path(spark, "relation_svm")).model_path
-    scored = M.predict(PipelineModel.load(path), _candidates(spark, table_dir))
+    scored = M.predict(spark.read.parquet(path), _candidates(spark, table_dir))
     return scored.select("system_id", "margin", F.col("prediction_").alias("prediction"))
 
 

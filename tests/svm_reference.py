@@ -6,7 +6,7 @@ import numpy as np
 
 
 def smo(x: np.ndarray, y: np.ndarray, c: float = 1.0, eps: float = 1e-9, max_steps: int = 2_000_000):
-    """Returns (w, b) minimising 0.5*|w|^2 + c*sum(max(0, 1 - y*(x.w + b))), y in {-1, +1}."""
+    """Returns (w, b, alpha) minimising 0.5*|w|^2 + c*sum(max(0, 1 - y*(x.w + b))), y in {-1, +1}."""
     n = len(y)
     alpha = np.zeros(n)
     w = np.zeros(x.shape[1])
@@ -35,8 +35,14 @@ def smo(x: np.ndarray, y: np.ndarray, c: float = 1.0, eps: float = 1e-9, max_ste
     else:
         score = -y * grad
         b = float((score[up].max() + score[low].min()) / 2) if up.any() and low.any() else 0.0
-    return w, b
+    return w, b, alpha
 
 
 def objective(x, y, w, b, c=1.0):
     return 0.5 * w @ w + c * np.maximum(0.0, 1.0 - y * (x @ w + b)).sum()
+
+
+def least_objective(x, y, c=1.0, max_steps=200_000):
+    """A lower bound of the objective: the value of the dual problem at the solver's multipliers."""
+    w, _, alpha = smo(x, y, c, eps=1e-4, max_steps=max_steps)
+    return alpha.sum() - 0.5 * w @ w
