@@ -10,6 +10,11 @@ sequential answer; random inputs need few rounds. Each round is checkpointed
 to the shared folder, so lineage stays short and an executor loss recomputes
 one round at most.
 
+Equal documents have equal scores, so they are scored and matched as one kind.
+When two kinds are each other's best choice and no third ties with them, the
+walk pairs their free members in order of id until one kind is used up, and so
+does one round, however many copies there are.
+
 Pairs never listed count as score 0. Once the positive pairs are exhausted,
 the walk over zero-score pairs pairs the k-th smallest free left id with the
 k-th smallest free right id, which is done with one ranking per group.
@@ -24,50 +29,69 @@ from cellforge.operators.tfidf import rounded
 from cellforge.session import cut_lineage
 
 
+def _members(docs: DataFrame, group: list[str], doc: str, side: str) -> DataFrame:
+    """Each document with its kind, its place among the kind's documents and their number."""
+    kind = F.col("like") if "like" in docs.columns else F.col(doc)
+    whole = Window.partitionBy(*group, f"{side}_kind")
+    return cut_lineage(docs.select(*group, F.col(doc).alias(f"{side}_next"), kind.alias(f"{side}_kind"))
+                       .withColumn(f"{side}_used", F.row_number().over(whole.orderBy(f"{side}_next")) - 1)
+                       .withColumn(f"{side}_size", F.count("*").over(whole)))
+
+
+def _take(pairs: DataFrame, taken: DataFrame, members: DataFrame, group: list[str], side: str) -> DataFrame:
+    """``pairs`` with one side's kinds moved on by what was taken; kinds without a free member go."""
+    gone = taken.select(*group, f"{side}_kind", F.col("n").alias("_n"))
+    moved = (pairs.join(gone, [*group, f"{side}_kind"], "left")
+             .withColumn(f"{side}_used", F.col(f"{side}_used") + F.coalesce("_n", F.lit(0))).drop("_n", f"{side}_next", f"{side}_size"))
+    return moved.join(members, [*group, f"{side}_kind", f"{side}_used"])
+
+
 def greedy_match(scored: DataFrame, left_docs: DataFrame, right_docs: DataFrame,
                  group: list[str], left: str, right: str, score: str = "score") -> DataFrame:
     """``(*group, left, right, score)`` accepted by greedy descending matching.
 
-    ``scored`` lists pairs with their score (unlisted pairs score 0);
-    ``left_docs`` and ``right_docs`` list every document id per group. With
-    equal sides every document is matched; otherwise the larger side keeps
-    leftovers.
+    ``left_docs`` and ``right_docs`` list every document id per group. A column
+    ``like`` in them names the document that stands for all equal ones; without
+    it each stands for itself. ``scored`` lists pairs of such documents with
+    their score (unlisted pairs score 0). With equal sides every document is
+    matched; otherwise the larger side keeps leftovers.
     """
-    pairs = (scored.select(*group, left, right, score, rounded(F.col(score)).alias("s9"))
-             .where(F.col("s9") > 0))
-    remaining = cut_lineage(pairs)
-    accepted = []
-    while True:
-        best_for_left = (remaining.groupBy(*group, left)
-                         .agg(F.min(F.struct(-F.col("s9"), F.col(right))).alias("b"))
-                         .select(*group, left, F.col(f"b.{right}").alias(right)))
-        best_for_right = (remaining.groupBy(*group, right)
-                          .agg(F.min(F.struct(-F.col("s9"), F.col(left))).alias("b"))
-                          .select(*group, right, F.col(f"b.{left}").alias(left)))
-        mutual = best_for_left.join(best_for_right, group + [left, right])
-        mutual = cut_lineage(remaining.join(mutual, group + [left, right], "left_semi")
-                             .select(*group, left, right, score))
-        if mutual.isEmpty():
-            break
-        accepted.append(mutual)
-        remaining = (remaining
-                     .join(mutual.select(*group, left), group + [left], "left_anti")
-                     .join(mutual.select(*group, right), group + [right], "left_anti"))
-        remaining = cut_lineage(remaining)
-        if remaining.isEmpty():
-            break
-    spark = scored.sparkSession
-    matched = spark.createDataFrame([], scored.select(*group, left, right, score).schema)
-    for part in accepted:
-        matched = matched.unionByName(part)
-    matched = cut_lineage(matched)
-    free_left = left_docs.select(*group, left).join(matched.select(*group, left), group + [left], "left_anti")
-    free_right = right_docs.select(*group, right).join(matched.select(*group, right), group + [right], "left_anti")
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    ranked_left = free_left.withColumn("rank", F.row_number().over(by_group.orderBy(left)))
-    ranked_right = free_right.withColumn("rank", F.row_number().over(by_group.orderBy(right)))
-    leftovers = ranked_left.join(ranked_right, group + ["rank"]).select(*group, left, right)
-    # A leftover pair scores 0 after rounding; report its exact (tiny or zero) score.
-    leftovers = (leftovers.join(scored.select(*group, left, right, score), group + [left, right], "left")
-                 .select(*group, left, right, F.coalesce(F.col(score), F.lit(0.0)).alias(score)))
-    return matched.unionByName(leftovers)
+    lefts, rights = _members(left_docs, group, left, "left"), _members(right_docs, group, right, "right")
+    scores = scored.select(*group, F.col(left).alias("left_kind"), F.col(right).alias("right_kind"), F.col(score).alias("exact"))
+    remaining = cut_lineage(scores.select(*group, "left_kind", "right_kind", rounded(F.col("exact")).alias("s9")).where("s9 > 0")
+                            .join(lefts.where("left_used = 0"), [*group, "left_kind"])
+                            .join(rights.where("right_used = 0"), [*group, "right_kind"]))
+    for_left = Window.partitionBy(*group, "left_kind").orderBy(F.desc("s9"), "right_next")
+    for_right = Window.partitionBy(*group, "right_kind").orderBy(F.desc("s9"), "left_next")
+    both = F.least(F.col("left_size") - F.col("left_used"), F.col("right_size") - F.col("right_used"))
+    rounds = []
+    while not remaining.isEmpty():
+        ranked = remaining.select(
+            "*", F.row_number().over(for_left).alias("l"), F.row_number().over(for_right).alias("r"),
+            F.greatest(F.lead("s9").over(for_left), F.lead("s9").over(for_right)).alias("second"))
+        alone = F.col("second").isNull() | (F.col("second") < F.col("s9"))
+        taken = cut_lineage(ranked.where("l = 1 AND r = 1").select(
+            *group, "left_kind", "right_kind", "left_used", "right_used", F.when(alone, both).otherwise(1).alias("n")))
+        rounds.append(taken)
+        remaining = cut_lineage(_take(_take(remaining, taken, lefts, group, "left"), taken, rights, group, "right"))
+    ids = [F.col("left_next").alias(left), F.col("right_next").alias(right)]
+    left_free, right_free = lefts, rights
+    accepted = None
+    if rounds:
+        runs = rounds[0]
+        for taken in rounds[1:]:
+            runs = runs.unionByName(taken)
+        each = (runs.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)))
+                .withColumn("left_used", F.col("left_used") + F.col("i")).withColumn("right_used", F.col("right_used") + F.col("i")))
+        accepted = cut_lineage(each.join(lefts, [*group, "left_kind", "left_used"]).join(rights, [*group, "right_kind", "right_used"])
+                               .select(*group, "left_kind", "right_kind", "left_next", "right_next"))
+        left_free = lefts.join(accepted, [*group, "left_next"], "left_anti")
+        right_free = rights.join(accepted, [*group, "right_next"], "left_anti")
+    in_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+    rest = (left_free.select(*group, "left_kind", "left_next", F.row_number().over(in_group.orderBy("left_next")).alias("place"))
+            .join(right_free.select(*group, "right_kind", "right_next", F.row_number().over(in_group.orderBy("right_next")).alias("place")),
+                  [*group, "place"]).drop("place"))
+    matched = rest if accepted is None else accepted.unionByName(rest)
+    # A pair of the rest scores 0 after rounding; its exact score may be tiny instead.
+    return (matched.join(scores, [*group, "left_kind", "right_kind"], "left")
+            .select(*group, *ids, F.coalesce("exact", F.lit(0.0)).alias(score)))

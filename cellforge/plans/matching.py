@@ -7,12 +7,13 @@ batch's document count plus one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellforge.functions.text import TERM_PATTERN
+from cellforge.functions.text import TERM_PATTERN, terms
 from cellforge.operators.matching import greedy_match
 from cellforge.operators.tfidf import cosine_positive, hashed_terms, rounded, tfidf_weights as fit
+from cellforge.session import cut_lineage
 from cellforge.sources.tables import read_table
 
 GROUP = ["batch_id"]
@@ -42,7 +43,14 @@ def positive_scores(weights: DataFrame) -> DataFrame:
 
 
 def _positions(docs: DataFrame, side: str, key: str) -> DataFrame:
-    return docs.where(F.col("side") == side).select(*GROUP, F.col("position").alias(key))
+    return docs.where(F.col("side") == side).select(*GROUP, F.col("position").alias(key), *[c for c in docs.columns if c == "like"])
+
+
+def with_likes(docs: DataFrame, term_list: Column) -> DataFrame:
+    """``(batch_id, side, position, like)``: the smallest position on the same side with the same terms, counts included."""
+    keyed = docs.select(*GROUP, "side", "position", F.sha2(F.coalesce(F.array_join(F.array_sort(term_list), " "), F.lit("")), 256).alias("terms"))
+    first = keyed.groupBy(*GROUP, "side", "terms").agg(F.min("position").alias("like"))
+    return keyed.join(first, [*GROUP, "side", "terms"]).drop("terms")
 
 
 def all_pair_scores(docs: DataFrame, weights: DataFrame) -> DataFrame:
@@ -110,7 +118,13 @@ def top_k(scores: DataFrame, k: int) -> DataFrame:
 def match_top_k(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
     """For each left document of each batch, its ``k`` best right documents by cosine."""
     docs = _docs(spark, table_dir)
-    return top_k(all_pair_scores(docs, batch_weights(docs)), k)
+    # Documents that share no term score 0 and follow by position, so only the first k of a batch can be needed.
+    rights = _positions(docs, "right", "right_position")
+    place = F.row_number().over(Window.partitionBy(*GROUP).orderBy("right_position"))
+    first = rights.withColumn("place", place).where(F.col("place") <= k).drop("place")
+    zeros = _positions(docs, "left", "left_position").join(first, GROUP).withColumn("score", F.lit(0.0))
+    scores = positive_scores(batch_weights(docs)).unionByName(zeros)
+    return top_k(scores.groupBy(*GROUP, "left_position", "right_position").agg(F.max("score").alias("score")), k)
 
 
 MATCH_TOP_K_SQL = _WEIGHTS_CTE + """
@@ -123,9 +137,11 @@ WHERE rank <= 5
 
 def match(docs: DataFrame, hashed: bool = False) -> DataFrame:
     """Greedy one-to-one pairs per batch (exact or hashed terms), scored by the exact cosine."""
-    scored = positive_scores(batch_weights(docs, hashed))
-    pairs = greedy_match(scored, _positions(docs, "left", "left_position"),
-                         _positions(docs, "right", "right_position"), GROUP,
+    likes = cut_lineage(with_likes(docs, hashed_terms(F.col("text")) if hashed else terms(F.col("text"))))
+    firsts = likes.where(F.col("position") == F.col("like"))
+    scored = cut_lineage(positive_scores(batch_weights(docs, hashed).join(firsts, [*GROUP, "side", "position"], "left_semi")))
+    pairs = greedy_match(scored, _positions(likes, "left", "left_position"),
+                         _positions(likes, "right", "right_position"), GROUP,
                          "left_position", "right_position")
     if not hashed:
         return pairs

@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from cellforge.operators import matching as matching_operator
 from cellforge.operators.matching import greedy_match
 from cellforge.operators.tfidf import tfidf_weights
 from cellforge.plans import matching as P
+from cellforge.session import cut_lineage
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -62,6 +64,19 @@ def test_equals_sequential_greedy(spark, seed):
     assert _greedy(spark, matrix) == sequential_greedy(full)
 
 
+def test_many_copies_match_in_few_rounds(spark, monkeypatch):
+    # Made-up texts: 300 copies of two texts per side in mixed order, and texts that share some of their terms.
+    texts = {"left": ["red apple", "apple red", "green pear"] * 100 + ["blue plum"], "right": ["green pear", "red apple", "apple, red"] * 100 + ["blue fig"]}
+    docs = spark.createDataFrame([(1, side, i, t) for side in texts for i, t in enumerate(texts[side])],
+                                 "batch_id long, side string, position long, text string")
+    saved = []
+    monkeypatch.setattr(matching_operator, "cut_lineage", lambda df: saved.append(1) or cut_lineage(df))
+    got = {r.left_position: r.right_position for r in P.match(docs).collect()}
+    scores = {(r.left_position, r.right_position): r.score for r in P.all_pair_scores(docs, P.batch_weights(docs)).collect()}
+    assert got == sequential_greedy(scores)
+    assert len(saved) < 12
+
+
 def test_idf_and_cosine_values(spark):
     docs = spark.createDataFrame([(0, "aa bb"), (1, "aa")], "doc long, text string")
     w = {(r.doc, r.term): r.weight for r in tfidf_weights(docs, [], ["doc"]).collect()}
