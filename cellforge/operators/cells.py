@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
-# Largest key list ``first_rows`` ships to every task instead of shuffling the cells.
-MAX_BROADCAST_KEYS = 100_000
 
 # Columns of the posts table pivoted to one row per post: output name -> (family, qualifier).
 POST_COLUMNS = {
@@ -150,8 +148,6 @@ def first_rows(cells: DataFrame, n: int = 1) -> DataFrame:
     reach the snapshot aggregate.
     """
     keys = cells.select("row_key").distinct().orderBy("row_key").limit(n)
-    # The key list holds at most n rows, so it is broadcast only when n is small.
-    keys = F.broadcast(keys) if n <= MAX_BROADCAST_KEYS else keys
     chosen = cells.join(keys, "row_key", "left_semi")
     return cell_snapshot(chosen).select("row_key", "family", "qualifier", "value")
 

@@ -1,4 +1,4 @@
-"""Session helpers shared by the jobs: shared scratch folders and guarded broadcasts."""
+"""Session helpers shared by the jobs: shared scratch folders and checkpoints."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,25 +43,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def guarded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side proven to hold at most ``max_rows`` rows.
-
-    The count is taken first; a larger side is returned unchanged and joins by
-    shuffle instead, so the hint never ships an unbounded table to every task.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = 500_000) -> DataFrame:
-    """Narrow ``df`` to about one partition per ``rows_per_partition`` rows for an iterative fit.
-
-    Iterative trainers run one job per iteration over the same cached rows, so
-    the per-task cost is paid on every pass; a few well-filled partitions beat
-    many nearly empty ones. ``coalesce`` merges partitions without a shuffle and
-    never raises the count, so a large input keeps its full parallelism.
-    """
-    wanted = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df

@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellforge.session import guarded_broadcast
-
 CELL_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType()),
     T.StructField("family", T.StringType()),
@@ -151,7 +149,5 @@ def read_all_committed(spark: SparkSession, path: str, schema: T.StructType) ->
     full = T.StructType(schema.fields + [
         T.StructField("commit_key", T.LongType()), T.StructField("commit_attempt", T.StringType())])
     data = spark.read.schema(full).parquet(path)
-    # One row per committed batch: the side is as small as the commit log.
-    chosen = guarded_broadcast(_first_attempts(commits), 1_000_000)
-    return (data.join(chosen, ["commit_key", "commit_attempt"], "left_semi")
+    return (data.join(_first_attempts(commits), ["commit_key", "commit_attempt"], "left_semi")
             .select([f.name for f in schema.fields]))

@@ -66,7 +66,7 @@ def stream_ingest_forum_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return ingest_forum_rows(spark, table_files(table_dir, "forum_rows"), work, f"{work}/checkpoint")
 
 
-def count_mentions(spark: SparkSession, source: str, lexicon: DataFrame, gazetteer: DataFrame,
+def count_mentions(spark: SparkSession, source: str, gazetteer: DataFrame,
                    work: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Running mention counts per entity type and phrase over arriving forum messages.
 
@@ -80,8 +80,7 @@ def count_mentions(spark: SparkSession, source: str, lexicon: DataFrame, gazette
         parsed = FR.parse_in_row(batch).where("readable")
         texts = (parsed.select("row_key", FR.row_message(F.col("cells"), None).alias("message"))
                  .where(F.col("message").isNotNull()))
-        tagged = A.tagged_tokens(A.elements(texts), lexicon)
-        found = (A.entity_mentions(tagged, gazetteer)
+        found = (A.entity_mentions(A.tokens(A.elements(texts)), gazetteer)
                  .groupBy("row_key", "entity_type", "phrase").agg(F.count(F.lit(1)).alias("n")))
         cell_store.commit(found, mentions_path, batch_id)
         seen = cell_store.read_all_committed(spark, mentions_path, MENTION_SCHEMA)
@@ -98,7 +97,6 @@ def stream_entity_mention_counts(spark: SparkSession, table_dir: str) -> DataFra
     """Mention counts kept up to date from the forum export stream."""
     work = scratch_path(spark, "stream_mention_counts")
     return count_mentions(spark, table_files(table_dir, "forum_rows"),
-                          read_table(spark, table_dir, "lexicon"),
                           read_table(spark, table_dir, "gazetteer"), work, f"{work}/checkpoint")
 
 

@@ -80,12 +80,12 @@ def test_mention_count_stream_equals_batch(spark, odd, tmp_dir):
     _cut(f"{odd}/forum_rows.parquet", src + "-all", "exported_at, row_key", 2, repeat_first=True)
     _stage(src, 3)
     work = f"{tmp_dir}/work"
-    lex, gaz = read_table(spark, odd, "lexicon"), read_table(spark, odd, "gazetteer")
-    got = SF.count_mentions(spark, src, lex, gaz, work, f"{work}/ckpt", files_per_batch=1)
+    gaz = read_table(spark, odd, "gazetteer")
+    got = SF.count_mentions(spark, src, gaz, work, f"{work}/ckpt", files_per_batch=1)
     parsed = FR.parse_rows(read_table(spark, odd, "forum_rows")).where("readable")
     texts = (parsed.select("row_key", FR.row_message(F.col("cells"), None).alias("message"))
              .where(F.col("message").isNotNull()))
-    found = A.entity_mentions(A.tagged_tokens(A.elements(texts), lex), gaz)
+    found = A.entity_mentions(A.tokens(A.elements(texts)), gaz)
     want = (found.groupBy("entity_type", "phrase", "row_key").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("entity_type", "phrase").agg(F.sum("n").alias("mentions"),
                                                   F.count(F.lit(1)).alias("posts")))
@@ -111,12 +111,15 @@ def test_cluster_stream_handles_each_key_once(spark, sf001, tmp_dir):
 def test_annotate_stream_writes_each_post_once(spark, odd, tmp_dir):
     src = f"{tmp_dir}/src"
     _cut(f"{odd}/post_cells.parquet", src + "-all", "seq", 2)
-    _stage(src, 2)
     work = f"{tmp_dir}/work"
     lex, gaz = read_table(spark, odd, "lexicon"), read_table(spark, odd, "gazetteer")
-    out = SC.annotate_arrivals(spark, src, lex, gaz, work, f"{work}/ckpt", files_per_batch=1)
-    per_post = out.groupBy("row_key").count().collect()
-    assert per_post and all(r["count"] == 16 for r in per_post)
-    snap = C.posts_to_annotate(read_table(spark, odd, "post_cells"), skip_processed=True)
-    assert {r.row_key for r in per_post} <= {r.row_key for r in snap.collect()} | {
-        r.row_key for r in read_table(spark, odd, "post_cells").collect()}
+    for files in (1, 2):  # the second run resumes from the first one's checkpoint
+        _stage(src, files)
+        out = SC.annotate_arrivals(spark, src, lex, gaz, work, f"{work}/ckpt", files_per_batch=1)
+    per_post = {r["row_key"]: r["count"] for r in out.groupBy("row_key").count().collect()}
+    assert per_post and set(per_post.values()) == {16}
+    cells = read_table(spark, odd, "post_cells")
+    with_message = cells.where("family = 'p' AND qualifier = 'message' AND value IS NOT NULL").select("row_key").distinct()
+    ever_flagged = cells.where("family = 'f' AND qualifier = 'is_processed' AND value = '1'").select("row_key").distinct()
+    waiting = C.posts_to_annotate(cells, skip_processed=True).join(ever_flagged, "row_key", "left_anti")
+    assert {r.row_key for r in waiting.collect()} <= set(per_post) <= {r.row_key for r in with_message.collect()}

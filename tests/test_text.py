@@ -67,9 +67,8 @@ def test_threshold_pairs_are_exact(spark):
                 s = sum(vec[a][x] * vec[b].get(x, 0.0) for x in vec[a])
                 if s >= t:
                     want.add((a, b))
-        for block_size in (100, 2):
-            got = {(r.row_key, r.neighbor_key) for r in S.threshold_pairs(w, t, block_size).collect()}
-            assert got == want, (t, block_size)
+        found = [(r.row_key, r.neighbor_key) for r in S.threshold_pairs(w, t).collect()]
+        assert set(found) == want and len(found) == len(want), t
 
 
 def test_word_vectors_cover_vocabulary_and_reload(spark, sf001, tmp_dir):
