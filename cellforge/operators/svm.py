@@ -113,7 +113,7 @@ def fit(rows: DataFrame, levels: int, numbers: int, c: float = 1.0, tolerance: f
                 return weights
             slope = penalty * weights + pull
             step = np.linalg.solve(curve + np.diag(penalty + 1e-9 * (1.0 + curve.diagonal())), -slope)
-            if -slope @ step <= 1e-7 * reached:
+            if -slope @ step <= 1e-11 * reached:
                 width /= 4.0
                 continue
             losses = _summed(blocks, _along, weights, step, levels, width, c)
