@@ -2,6 +2,7 @@
 
 Words that are unique to both sides are anchors. The longest run of anchors in the same order on both sides is
 taken, and the gaps between them are aligned in the same way. The share of the wording that is aligned is its coverage.
+What names the licence must be aligned as a whole, as one word more or less makes it another licence.
 """
 
 from __future__ import annotations
@@ -15,11 +16,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cellforge.llm.blocks import split_words, text_blocks, text_bytes, with_bytes
+from cellforge.llm.blocks import split_words, text_blocks, text_bytes
 from cellforge.llm.license_texts import NOTICES
 
 #: Letters in lower case; other ASCII characters but digits part words.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: Words that can stand within a licence's name without making it another.
+FILLERS = ("by", "cc", "international", "licence", "license", "public", "the", "v", "version")
+
+
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces for punctuation but the points within numbers: a version is one word."""
+    data, offsets = text_bytes(texts)
+    digit = (data >= 48) & (data <= 57)
+    point = np.zeros(len(data) + 1, bool)
+    point[1:-2] = (data[1:-1] == 46) & digit[:-2] & digit[2:]
+    point[offsets] = False
+    point[np.maximum(offsets - 1, 0)] = False
+    plain = np.frombuffer(data.tobytes().translate(PLAIN), np.uint8).copy()
+    plain[point[:-1]] = 46
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(plain))
 
 
 def longest_increasing(values: Sequence[int]) -> list[int]:
@@ -64,12 +80,27 @@ class Wordings:
     """The known wordings as numbers of a common vocabulary."""
 
     def __init__(self, notices: Sequence[tuple[str, str]], min_coverage: float):
-        words = [bytes(text, "utf-8").translate(PLAIN).decode().split() for _, text in notices]
+        parts = [[part.split() for part in plain_texts(pa.array(text.split("*"), pa.string())).to_pylist()] for _, text in notices]
+        words = [[word for part in one for word in part] for one in parts]
         self.names, self.min_coverage = [name for name, _ in notices], min_coverage
-        self.vocabulary = pa.array(sorted({word for one in words for word in one}))
+        self.vocabulary = pa.array(sorted({word for one in words for word in one}.union(FILLERS)))
         number = {word: k for k, word in enumerate(self.vocabulary.to_pylist())}
         self.templates = [[number[word] for word in one] for one in words]
         self.members = [np.isin(np.arange(len(number)), one) for one in self.templates]
+        self.fillers = {number[word] for word in FILLERS}
+        ends = [np.cumsum([0, *map(len, one)]).tolist() for one in parts]
+        self.naming = [[range(*edge) for edge in list(zip(end, end[1:]))[1::2]] for end in ends]
+
+    def named(self, k: int, pairs: list[tuple[int, int]], text: Sequence[int]) -> bool:
+        """Whether what names the licence is aligned, with nothing but fillers within a name."""
+        place = {there: here for here, there in pairs}
+        for name in self.naming[k]:
+            if any(at not in place for at in name):
+                return False
+            aligned = {place[at] for at in name}
+            if any(at not in aligned and text[at] not in self.fillers for at in range(place[name[0]], place[name[-1]])):
+                return False
+        return True
 
     def found(self, codes: np.ndarray, ends: np.ndarray) -> list[tuple[float, int, int, int]]:
         """Coverage, wording, first and last word of each notice in the texts that ``ends`` parts; -1 is any other word."""
@@ -77,7 +108,10 @@ class Wordings:
         fresh = codes >= 0
         fresh[1:] &= codes[1:] != codes[:-1]
         text_end = np.repeat(ends[1:], np.diff(ends))
+        present = np.bincount(codes[codes >= 0], minlength=len(self.vocabulary)) > 0
         for k, (template, member) in enumerate(zip(self.templates, self.members)):
+            if not all(present[template[at]] for name in self.naming[k] for at in name):
+                continue
             mine = np.flatnonzero(fresh & member[codes])
             need = int(np.ceil(self.min_coverage * len(template)))
             if len(mine) < need:
@@ -85,13 +119,19 @@ class Wordings:
             width = len(template) * 3 // 2 + 3
             limit = np.minimum(mine + width, text_end[mine])
             enough = np.searchsorted(mine, limit) - np.arange(len(mine)) >= need
-            after = -1
+            after, aligned, loose = -1, 0, False
             for start, end in zip(mine[enough].tolist(), limit[enough].tolist()):
-                if start > after:
-                    pairs = align(codes[start:end].tolist(), template)
-                    if len(pairs) >= need and pairs[0][0] == 0:
-                        after = start + pairs[-1][0]
-                        hits.append((len(pairs) / len(template), k, start, after))
+                if start > after or loose:
+                    part = codes[start:end].tolist()
+                    pairs = align(part, template)
+                    if len(pairs) >= need and pairs[0][0] == 0 and self.named(k, pairs, part):
+                        if start <= after:  # the same notice, if as much of it is aligned from here on
+                            if len(pairs) < aligned:
+                                continue
+                            hits.pop()
+                        after, aligned = start + pairs[-1][0], len(pairs)
+                        loose = after - start >= len(template)
+                        hits.append((aligned / len(template), k, start, after))
         return hits
 
     def best(self, codes: np.ndarray, ends: np.ndarray) -> list[tuple[float, int, int, int]]:
@@ -109,7 +149,8 @@ def scan_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n
                   min_coverage: float = 0.8) -> DataFrame:
     """Each licence notice in the texts: the key, ``license``, ``coverage``, ``start`` (code points before it) and ``passage``.
 
-    A notice counts if at least ``min_coverage`` of a known wording is aligned with it. Texts without one, null and empty
+    A notice counts if at least ``min_coverage`` of a known wording is aligned with it, and all of what the wording has
+    between asterisks. Texts without one, null and empty
     texts give no row; a text with several gives one for each. Repeated rows are scanned one by one. Other columns are not used.
     """
     wordings = Wordings(notices, min_coverage)
@@ -117,7 +158,7 @@ def scan_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n
 
     def scan(batches) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches, text):
-            plain = with_bytes(texts, PLAIN)
+            plain = plain_texts(texts)
             words, ends = split_words(plain)
             codes = pc.fill_null(pc.index_in(words, value_set=wordings.vocabulary), -1).to_numpy(zero_copy_only=False)
             hits = wordings.best(codes, ends)

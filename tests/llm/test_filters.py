@@ -56,6 +56,30 @@ def test_licenses_are_found_in_place(spark):
     assert found[0]["passage"] == notice.removesuffix(".") and found[0]["coverage"] == 1.0
 
 
+GNU = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+       "Foundation; either version {} of the License, or (at your option) any later version. It comes without any warranty.")
+
+
+@pytest.mark.parametrize(("text", "want"), [
+    ("Licensed under the BSD License.", []), ("Licensed under the terms of this license.", []), ("Released under the GPL license.", []),
+    ("Licensed under the BSD License. Licensed under the MIT License.", [("MIT", 32)]), ("Licensed under the terms of the MIT license.", [("MIT", 0)]),
+    (GNU.format("program", "General Public License", "2"), [("GPL-2.0", 0)]), (GNU.format("program", "General Public License", "3"), [("GPL-3.0", 0)]),
+    (GNU.format("library", "Lesser General Public License", "2.1"), [("LGPL-2.1", 0)]), (GNU.format("library", "Library General Public License", "2"), [("LGPL-2.0", 0)]),
+    (GNU.format("program", "Affero General Public License", "3"), [("AGPL-3.0", 0)]), (GNU.format("program", "Nobody General Public License", "3"), []),
+    ("Licensed under CC BY 3.0.", [("CC-BY-3.0", 0)]), ("Licensed under CC BY-NC-SA 4.0. 3 more", [("CC-BY-NC-SA-4.0", 0)]), ("Licensed under CC BY 9.0", []),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", [("CC-BY-SA-3.0", 0)]),
+    ("Licensed under the Apache License, Version 1.1.", []), ("Licensed under the GPLv2", [("GPL-2.0", 0)]), ("Licensed under the 3-Clause BSD License", [("BSD-3-Clause", 0)])])
+def test_licenses_are_told_apart_by_name_and_version(spark, text, want):
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text, *[None] * 4)], DOCS)).orderBy("start").collect()
+    assert [(row["license"], row["start"]) for row in found] == want
+
+
+def test_every_wording_is_found_as_its_own_licence(spark):
+    texts = [wording.replace("*", "") for _, wording in licenses.NOTICES]
+    found = licenses.scan_licenses(spark.createDataFrame([(k, text, *[None] * 4) for k, text in enumerate(texts)], DOCS)).orderBy("doc_id").collect()
+    assert [row["license"] for row in found] == [name for name, _ in licenses.NOTICES]
+
+
 @pytest.mark.parametrize("values", [[], [3], [3, 1, 2, 5, 4], [2, 2, 2], list(range(9, 0, -1))])
 def test_longest_increasing(values):
     chosen = [values[k] for k in licenses.longest_increasing(values)]
