@@ -1,9 +1,10 @@
 """The main text of web pages, by text-to-tag ratios.
 
-A page is read as a stream of parser events and cut into lines at block elements. A line's ratio is its text's length
-over its number of tags. Smoothed over neighbouring lines, ratios of running text stand out from those of menus and
-notices, and a threshold between the two clusters of ratios selects the content regions. Elements that by their name, role or
-class are not part of an article never count as content, and a region grows to the whole element that holds it.
+A page is read as a stream of parser events and cut into lines at block elements. A line's ratio is the length of its text
+outside links over its number of tags. Smoothed over neighbouring lines, ratios of running text stand out from those of menus
+and notices, and a threshold between the two clusters of ratios selects the content regions. Elements that by their name,
+role or class are not part of an article never count as content. A region grows within the element that holds it, over
+headings and short paragraphs but not over links and lines unlike the running text.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ ASIDE = re.compile(
     r"related|recommend\w*|widget\w*|pagination|pager|toolbar|search\w*|skip\w*|hidden)(?:$|[\s_-])", re.IGNORECASE)
 #: Elements that hold an article as a whole.
 ARTICLES = frozenset(("article", "main"))
+#: Elements that hold running text, however short.
+TEXTS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: A line with more text than this is no surer to be running text.
+FULL_LINE = 160
 #: Elements that group blocks.
 CONTAINERS = ARTICLES | {"div", "section", "td"}
 #: End tags that browsers supply: an open element on the left ends where one on the right starts.
@@ -46,13 +52,19 @@ SPACE = re.compile(r"\s+")
 
 @dataclass
 class Line:
-    """A block's text with its number of tags, whether it can be content, and the containers and article that hold it."""
+    """A block's text with its characters in links and number of tags, whether it can be content, and the elements that hold it."""
 
     text: str
+    linked: int
     tags: int
     shown: bool
     holders: tuple[int, ...]
     article: int | None
+    block: str
+
+    @property
+    def ratio(self) -> float:
+        return min(max(len(self.text) - self.linked, 0), FULL_LINE) / max(self.tags, 1) if self.shown else 0.0
 
 
 @dataclass
@@ -62,6 +74,7 @@ class Element:
     hidden: bool
     muted: bool  # its text is left out of the block around it
     article: int | None
+    link: bool = False
 
 
 class LineParser(HTMLParser):
@@ -72,7 +85,7 @@ class LineParser(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[Element] = [Element("", 0, False, False, None)]
         self.parts: list[str] = []
-        self.tags = self.seen = 0
+        self.tags = self.seen = self.linked = 0
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
@@ -80,8 +93,10 @@ class LineParser(HTMLParser):
         if text:
             top = self.open[-1]
             holders = tuple(e.number for e in self.open if e.name in CONTAINERS)
-            self.lines.append(Line(text, self.tags, not top.hidden, holders, top.article))
+            block = next((e.name for e in reversed(self.open) if e.name in BLOCKS), "")
+            self.lines.append(Line(text, self.linked, self.tags, not top.hidden, holders, top.article, block))
             self.tags = 0
+        self.linked = 0
 
     def leave(self, depth: int) -> None:
         if any(e.name in BLOCKS for e in self.open[depth:]):
@@ -114,7 +129,7 @@ class LineParser(HTMLParser):
         hidden = hidden or (tag not in ("html", "body", "article", "main") and ASIDE.search(named) is not None)
         article = top.article if inside or hidden or tag not in ARTICLES else self.seen
         muted = tag not in BLOCKS and (top.muted or hidden and not top.hidden)
-        self.open.append(Element(tag, self.seen, hidden, muted, article))
+        self.open.append(Element(tag, self.seen, hidden, muted, article, top.link or tag == "a" and "href" in given))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -128,6 +143,8 @@ class LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].muted:
             self.parts.append(data)
+            if self.open[-1].link:
+                self.linked += len(SPACE.sub(" ", data))
 
     def read(self, html: str) -> list[Line]:
         self.feed(html)
@@ -156,21 +173,54 @@ def threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def is_menu(lines: list[Line]) -> list[bool]:
+    """Which lines are mostly links. Headings are not meant, nor is a paragraph that is one link among running text."""
+    linked = [False, *(2 * line.linked > len(line.text) for line in lines), False]
+    return [here and line.block not in HEADINGS and (before or after or line.block != "p" or line.tags > 4)
+            for line, before, here, after in zip(lines, linked, linked[1:], linked[2:])]
+
+
+def running_text(lines: list[Line], chosen: list[bool], cut: float) -> list[Line]:
+    """The lines of an element that belong to its running text, which the ``chosen`` ones are sure to be part of.
+
+    It ends where something else follows the last chosen line. A heading with nothing but links below it is left out.
+    """
+    menu = is_menu(lines)
+    if all(menu):
+        return lines
+    blocks = TEXTS | {line.block for line, links in zip(lines, menu) if not links and line.ratio >= cut}
+    fits = [not links and line.block in blocks for line, links in zip(lines, menu)]
+    sure = [at for at, (one, fit) in enumerate(zip(chosen, fits)) if one and fit]
+    if not sure:
+        return [line for line, links in zip(lines, menu) if not links]
+    end = next((at for at in range(sure[-1], len(lines)) if not fits[at]), len(lines))
+    kept: list[Line] = []
+    for at in reversed(range(end)):
+        line = lines[at]
+        closed = not kept or kept[-1].block in HEADINGS and kept[-1].block <= line.block
+        if fits[at] and not (line.block in HEADINGS and closed and at + 1 < len(lines) and menu[at + 1]):
+            kept.append(line)
+    return kept[::-1]
+
+
 def main_text(html: str) -> str:
     """The page's main text, a line for each block; empty if it has none."""
     lines = LineParser().read(html)
     shown = [line for line in lines if line.shown]
     if not shown:
         return ""
-    ratio = smoothed(np.array([len(line.text) / max(line.tags, 1) if line.shown else 0.0 for line in lines]))
+    ratio = smoothed(np.array([line.ratio for line in lines]))
     cut = threshold(ratio)
-    chosen = [line for line, value in zip(lines, ratio) if line.shown and value >= cut] or shown
+    value = {id(line): one for line, one in zip(lines, ratio)}
+    chosen = [line for line in shown if value[id(line)] >= cut] or shown
     articles = {line.article for line in chosen} - {None} or {line.article for line in shown} - {None}
     if articles:
-        return "\n".join(line.text for line in shown if line.article in articles)
-    shared = set.intersection(*(set(line.holders) for line in chosen))
-    regions = {max(shared)} if shared else {line.holders[-1] if line.holders else 0 for line in chosen}
-    return "\n".join(line.text for line in shown if regions & {*line.holders, *([] if line.holders else [0])})
+        groups = [[line for line in shown if line.article == article] for article in sorted(articles)]
+    else:
+        shared = set.intersection(*(set(line.holders) for line in chosen))
+        regions = {max(shared)} if shared else {line.holders[-1] if line.holders else 0 for line in chosen}
+        groups = [[line for line in shown if regions & {*line.holders, *([] if line.holders else [0])}]]
+    return "\n".join(line.text for group in groups for line in running_text(group, [value[id(line)] >= cut for line in group], cut))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

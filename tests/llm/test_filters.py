@@ -103,6 +103,22 @@ def test_main_text_leaves_out_all_else(holder):
     assert main_text.main_text(PAGE % (holder % BODY)) == want
 
 
+@pytest.mark.parametrize("holder", ["<article>%s</article>", '<div id="content">%s</div>', "<main><section>%s</section></main>"])
+def test_main_text_leaves_out_links_and_adverts_within_an_article(holder):
+    # Made up for the test: a menu, an advert and a list of links that no class names.
+    prose = "<p>Running text that goes on for a while, with <a href=x>a link</a> in it, and then goes on some more.</p>"
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News of the day</a></li><li><a href=c>About</a></li></ul>"
+    body = f"<h1><a href=x>Title</a></h1>{menu}{prose}<p>Short.</p><div><a href=y>Buy one now</a></div>{prose}<ul><li>One</li><li>Two</li></ul>{prose}<p>End.</p><h3>More</h3>{menu}<div>Buy two</div>"
+    text = "Running text that goes on for a while, with a link in it, and then goes on some more."
+    assert main_text.main_text(PAGE % (holder % body)).split("\n") == ["Title", text, "Short.", text, "One", "Two", text, "End."]
+
+
+def test_main_text_keeps_short_lines_beside_a_very_long_one():
+    lines = ["Title", "x" * 30, "long words " * 3000 + "end", *["Yes.", "No."] * 9, "A closing line of usual length, in a block of its own."]
+    for name in ("p", "div"):
+        assert main_text.main_text(PAGE % f"<article>{''.join(f'<{name}>{line}</{name}>' for line in lines)}</article>").split("\n") == lines
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, "old", 5), (2, "", None, None), (3, "<p>cut off <b>he", None, None), (3, "<p>cut off <b>he", None, None), (4, "<script>only", None, None)]
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string, n_chars long")).orderBy("page_id").collect()
