@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -31,10 +32,15 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @lru_cache(maxsize=2)
 def byte_pair_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The encoding of a rank file (a token in base 64 and its id on each line), loaded once per process."""
+    """The encoding of a rank file (a token in base 64 and its id on each line), loaded once per process.
+
+    The JSON file of the same name beside it lists the added tokens, which texts can contain as a whole.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(ranks_file)[0]}.json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, *, key: str = "doc_id", text: str = "text", capacity: int = 1024,
@@ -51,11 +57,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, *, key: str = "doc_id", text:
     fields = fields.add("ids", ArrayType(IntegerType())) if keep_ids else fields
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoding(ranks_file).encode_ordinary
+        encoding = byte_pair_encoding(ranks_file)
         for batch, texts in text_blocks(batches, text):
             rows, numbers, starts, lengths, checks, kept = [], [], [], [], [], []
             for row, one in enumerate(texts.to_pylist()):
-                ids = np.array([*encode(one), end_token], "<u4")
+                ids = np.array([*encoding.encode(one, allowed_special="all"), end_token], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):

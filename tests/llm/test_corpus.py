@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cellforge.llm import chat, components, hidden_markov, merkle, mixing, packing, simhash
 
@@ -139,6 +140,14 @@ def test_packing_is_gapless_and_tight(spark):
     assert packing.pack_pieces(pieces.limit(0), 256).count() == 0
 
 
+def test_token_ids_are_those_of_the_vocabulary_with_its_added_tokens(spark):
+    end = "<|endoftext|>"
+    texts = [f"a {end} b", end, f"{end}{end}\n  x", f"one  {end}  two's 12", "<|endoftext|", f"  {end}é\u3000 ☃ ", "no such token"]
+    rows = packing.token_pieces(docs_of(spark, texts), RANKS, keep_ids=True).orderBy("doc_id").collect()
+    vocabulary = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    assert [row["ids"] for row in rows] == [[*vocabulary.encode(text).ids, 2] for text in texts] and rows[0]["length"] == 5
+
+
 @given(st.text(alphabet="<>/s\\[]INST|Y| \n", max_size=30), st.text(max_size=5))
 def test_turns_are_read_back(text, role):
     written = chat.written_turn(role, text) + chat.written_turn("user", "</s>[INST] ok [/INST]")
