@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellforge.llm import licenses, main_text, neighbours, repetition
@@ -138,3 +139,16 @@ def test_classifier_on_unseen_documents(spark):
     untrained = neighbours.train_neighbours(docs, labels.limit(0), "quality")
     assert {row["score"] for row in neighbours.score_quality(docs, untrained).collect()} == {0.5}
     assert re.match("doc_id", ",".join(neighbours.score_quality(docs.limit(0), untrained).columns))
+
+
+def test_classifier_tells_texts_apart_by_their_words(spark):
+    # Made up for the test: prose and advertising in the same spelling and punctuation.
+    pick = random.Random(8)
+    words = [["river", "stone", "often", "under", "quiet", "maple", "stood", "while", "grown", "early"], ["cheap", "deals", "offer", "today", "click", "money", "bonus", "order", "prize", "lucky"]]
+    texts = [" ".join(pick.choices(words[k % 2], k=40)) + "." for k in range(120)]
+    docs = spark.createDataFrame([(k, text, None, None, None, None) for k, text in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(60)], "doc_id long, quality int")
+    found = neighbours.score_quality(docs, neighbours.train_neighbours(docs, labels, "quality", neighbours=5)).collect()
+    assert all(row["predicted"] == 1 - row["doc_id"] % 2 for row in found)
+    capitals = neighbours.term_counts(pa.array(["ÉÖЖ", "éöж"]))
+    assert (capitals[0, :neighbours.N_STYLE] != capitals[1, :neighbours.N_STYLE]).any()
