@@ -145,10 +145,10 @@ class MarkovModel:
         result[order] = found
         return result
 
-    def expected(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of first states, of state changes, and of symbols by state: the Baum-Welch statistics."""
+    def expected(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """The Baum-Welch statistics: expected counts of first states, of state changes, and of symbols by state; and the log-likelihood."""
         steps: list = []
-        self.forward(symbols, offsets, steps)
+        likelihood = float(self.forward(symbols, offsets, steps).sum())
         changes, seen, posterior, later = np.zeros_like(self.next), [], [], None
         for now, state, scale in reversed(steps):
             beta = np.ones_like(state)
@@ -161,7 +161,7 @@ class MarkovModel:
             later = self.symbols[now] * beta / scale[:, None]
         seen, every = np.concatenate(seen), np.concatenate(posterior)
         by_state = [np.bincount(seen, every[:, k], minlength=len(self.symbols)) for k in range(len(self.first))]
-        return posterior[-1].sum(axis=0), changes * self.next, np.column_stack(by_state)
+        return posterior[-1].sum(axis=0), changes * self.next, np.column_stack(by_state), likelihood
 
 
 def fitted(first: np.ndarray, changes: np.ndarray, symbols: np.ndarray, overall: np.ndarray, prior: float = 200.0) -> MarkovModel:
@@ -176,44 +176,62 @@ def trained_parts(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return symbols, np.append(np.concatenate(cuts), offsets[-1])
 
 
+def encoded_parts(docs: DataFrame, vocabulary: Vocabulary, text: str) -> DataFrame:
+    """The symbols of all texts and the offsets of their parts, a row for each block of texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(batches) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_blocks(batches, text, 2 << 20):
+            symbols, offsets = trained_parts(*shared.value.symbols(*words_of(texts))[:2])
+            yield pa.RecordBatch.from_arrays([pa.array([symbols.astype("<i4").tobytes()]), pa.array([offsets.astype("<i8").tobytes()])], names=["symbols", "offsets"])
+
+    return cut_lineage(docs.select(f"`{text}`").mapInArrow(encode, "symbols binary, offsets binary"))
+
+
 def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", states: int = 8, start_rows: int = 1000,
-                start_passes: int = 20, passes: int = 1, seed: int = 42) -> MarkovModel:
-    """Train by Baum-Welch: ``passes`` over all texts, each from counts added up across partitions.
+                start_chars: int = 8192, start_passes: int = 20, least_gain: float = 0.001, seed: int = 42) -> MarkovModel:
+    """Train by Baum-Welch passes over all texts, each from counts added up across partitions.
 
-    The first of them starts from a model that ``start_passes`` over about ``start_rows`` texts have made of a random one.
+    They end when one raises the log-likelihood by less than ``least_gain`` a token. The first starts from a model that
+    ``start_passes`` over the first ``start_chars`` characters of about ``start_rows`` texts have made of a random one.
     """
     overall = np.concatenate([vocabulary.counts, vocabulary.class_counts]) + 0.5
     overall /= overall.sum()
     random = np.random.default_rng(seed)
     model = fitted(np.ones(states), 20 * np.eye(states) + 1, overall[:, None] * random.gamma(1, 1, (len(overall), states)) * 1e5, overall)
-    share = min(1.0, start_rows / max(1, int(vocabulary.counts[vocabulary.end])))
-    chosen = docs.select(f"`{text}`").sample(share, seed).toArrow()
-    sample = pc.fill_null(chosen[text].combine_chunks(), "").cast(pa.string())
-    if not len(sample):
+    if not vocabulary.tokens:
         return model
-    parts = trained_parts(*vocabulary.symbols(*words_of(sample))[:2])
-    for _ in range(start_passes):
-        model = fitted(*model.expected(*parts), overall)
+    share = min(1.0, start_rows / max(1, int(vocabulary.counts[vocabulary.end])))
+    chosen = docs.select(F.substring(f"`{text}`", 1, start_chars).alias("text")).sample(share, seed).toArrow()
+    sample = pc.fill_null(chosen["text"].combine_chunks(), "").cast(pa.string())
+    if len(sample):
+        parts = trained_parts(*vocabulary.symbols(*words_of(sample))[:2])
+        for _ in range(start_passes):
+            model = fitted(*model.expected(*parts)[:3], overall)
     names = [f"state_{k}" for k in range(states)]
-    for _ in range(passes):
-        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    encoded, size, before = encoded_parts(docs, vocabulary, text), vocabulary.size, -math.inf
+    while True:
+        shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches) -> Iterator[pa.RecordBatch]:
-            vocabulary, model = shared.value
-            total = 0
-            for _, texts in text_blocks(batches, text, 2 << 20):
-                found = model.expected(*trained_parts(*vocabulary.symbols(*words_of(texts))[:2]))
-                total = total + np.concatenate([found[0][None], *found[1:]])
-            if not np.isscalar(total):
-                rows = np.flatnonzero(total.any(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))], names=["row", *names])
-
-        counts = (docs.select(f"`{text}`").mapInArrow(expect, "row long, " + ", ".join(f"{name} double" for name in names))
+            total = np.zeros((2 + states + size, states))
+            for batch in batches:
+                for symbols, offsets in zip(batch.column("symbols"), batch.column("offsets")):
+                    *found, likelihood = shared.value.expected(np.frombuffer(symbols.as_buffer(), "<i4"), np.frombuffer(offsets.as_buffer(), "<i8"))
+                    total[:-1] += np.concatenate([found[0][None], *found[1:]])
+                    total[-1, 0] += likelihood
+            rows = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))], names=["row", *names])
+
+        counts = (encoded.mapInArrow(expect, "row long, " + ", ".join(f"{name} double" for name in names))
                   .groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
-        total = np.zeros((1 + states + vocabulary.size, states))
+        shared.unpersist()
+        total = np.zeros((2 + states + size, states))
         total[counts["row"].to_numpy()] = np.column_stack([counts[name].to_numpy() for name in names])
-        model = fitted(total[0], total[1 : 1 + states], total[1 + states :], overall)
-    return model
+        model = fitted(total[0], total[1 : 1 + states], total[1 + states : -1], overall)
+        if total[-1, 0] - before < least_gain * vocabulary.tokens:
+            return model
+        before = total[-1, 0]
 
 
 def score_texts(docs: DataFrame, trained_on: Column, *, key: str = "doc_id", text: str = "text", most_symbols: int = 131_072,

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -65,6 +66,19 @@ def test_language_model_base_and_gain(spark):
     assert hidden_markov.score_texts(docs_of(spark, texts).limit(3), F.lit(False)).count() == 3
 
 
+def test_language_model_is_trained_on_all_texts_until_it_gains_no_more(spark):
+    pick = random.Random(9)
+    words = [[a + b for a in half for b in half] for half in ("abcde", "fghij", "klmno", "vwxyz")]
+    texts = [" ".join(pick.choices(words[k % 4], k=60)) for k in range(200)]
+    docs = docs_of(spark, texts)
+    vocabulary, _ = hidden_markov.frequent_words(hidden_markov.count_words(docs), 1000)
+    model = hidden_markov.train_model(docs, vocabulary, states=4, start_rows=2)
+    parts = vocabulary.symbols(*hidden_markov.words_of(pa.array(texts)))[:2]
+    overall = np.concatenate([vocabulary.counts, vocabulary.class_counts]) + 0.5
+    again = hidden_markov.fitted(*model.expected(*parts)[:3], overall / overall.sum())
+    assert again.forward(*parts).sum() - model.forward(*parts).sum() < 0.002 * vocabulary.tokens
+
+
 def test_merkle_fingerprints(spark):
     texts = ["a b c d e f\ng h\n\ni j", "a b c d e f\ng X\n\ni j", "a b c d e f\ng h\n\ni j", None, "", "\n", "\n\n", " a", "a"]
     rows = merkle.fingerprint_documents(docs_of(spark, texts)).orderBy("doc_id")
