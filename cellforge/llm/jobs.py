@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import hidden_markov, licenses, main_text, mixing, neighbours, packing, repetition, simhash
+from cellforge.llm import credentials, filter_audit, hidden_markov, licenses, main_text, mixing, neighbours, packing, ranked_search, repetition, simhash
 from cellforge.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -78,3 +78,27 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near-duplicates."""
     return simhash.near_duplicate_components(read_table(spark, table_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, alone and in every order."""
+    return filter_audit.audit_filters(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many secrets of each pattern every document holds, where all secrets are, and a digest of the patterns' places."""
+    found = credentials.scan_secrets(read_table(spark, table_dir, "documents").select("doc_id", "text"), ranks_file(tokenizer_dir))
+
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    patterns = F.filter("secrets", lambda one: one["kind"] != "guess")
+    return found.select("doc_id", *map(count, credentials.KINDS), F.sha2(written(patterns), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
