@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cellforge.llm.blocks import text_blocks
-from cellforge.llm.packing import byte_pair_encoding
+from cellforge.llm.packing import encode_text
 from cellforge.session import cut_lineage
 
 #: Control strings of this and of common other templates: their first character, and what follows it.
@@ -104,9 +104,8 @@ def format_conversations(turns: DataFrame, ranks_file: str, *, key: str = "conv_
     schema = rows.select("*").schema.add("tokens", "long")
 
     def measure(batches) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoding(ranks_file).encode_ordinary
         for batch, texts in text_blocks(batches):
-            sizes = [len(encode(written_turn(role, text))) for role, text in zip(batch.column("role").to_pylist(), texts.to_pylist())]
+            sizes = [len(encode_text(written_turn(role, text), ranks_file)) for role, text in zip(batch.column("role").to_pylist(), texts.to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], names=schema.names)
 
     placed = cut_lineage(numbered(cut_lineage(rows.mapInArrow(measure, schema)))).withColumn("new", F.lit(True))

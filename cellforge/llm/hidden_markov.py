@@ -24,8 +24,10 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: The token that ends each text. No word holds a space.
 END = " "
 N_CLASSES = 1024
-#: Longer texts are trained on in parts, so that many are handled at once.
-TRAINED_TOKENS = 256
+PARTS = "symbols binary, offsets binary, counted binary"
+#: Longer texts are trained on in parts, so that many are handled at once. A part is read with so many tokens on either side that
+#: its states are those of the whole text; these tokens are counted in the parts that they belong to.
+TRAINED_TOKENS, CONTEXT = 512, 32
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -127,40 +129,53 @@ class MarkovModel:
     def forward(self, symbols: np.ndarray, offsets: np.ndarray, keep: list | None = None) -> np.ndarray:
         """The natural logarithm of each sequence's likelihood, by the scaled forward recursion over all at once.
 
-        ``keep`` gets each step's symbols, scaled state chances and scales, longest sequences first.
+        ``keep`` gets each step's symbols, scaled state chances, scales, and scaled chances of the symbols, longest sequences first.
         """
         lengths = np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
         starts, open_ = offsets[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
-        found, state = np.zeros(len(lengths)), None
+        found, state, every = np.zeros(len(lengths)), None, np.ones(len(self.first), self.first.dtype)
         for step, n in enumerate(open_):
             now = symbols[starts[:n] + step]
-            state = (self.first if state is None else state[:n] @ self.next) * self.symbols[now]
-            scale = state.sum(axis=1)
+            chances = self.symbols[now]
+            state = chances * (self.first if state is None else state[:n] @ self.next)
+            scale = state @ every
             state /= scale[:, None]
             found[:n] += np.log(scale)
             if keep is not None:
-                keep.append((now, state, scale))
+                chances /= scale[:, None]
+                keep.append((now, state, scale, chances))
         result = np.empty(len(lengths))
         result[order] = found
         return result
 
-    def expected(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """The Baum-Welch statistics: expected counts of first states, of state changes, and of symbols by state; and the log-likelihood."""
+    def expected(self, symbols: np.ndarray, offsets: np.ndarray, counted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """The Baum-Welch statistics: expected counts of first states, of state changes, and of symbols by state; and the log-likelihood.
+
+        ``counted`` can give for each sequence the first token that counts and the end of those that do.
+        """
+        lengths = np.diff(offsets)
+        first, end = np.stack([np.zeros_like(lengths), lengths]) if counted is None else counted
+        order = np.argsort(-lengths, kind="stable")
+        first, end = first[order], end[order]
         steps: list = []
-        likelihood = float(self.forward(symbols, offsets, steps).sum())
-        changes, seen, posterior, later = np.zeros_like(self.next), [], [], None
-        for now, state, scale in reversed(steps):
+        self.forward(symbols, offsets, steps)
+        likelihood, changes, posterior, later, back = 0.0, np.zeros(self.next.shape), [], None, self.next.T.copy()
+        for step, (now, state, scale, chances) in reversed([*enumerate(steps)]):
             beta = np.ones_like(state)
             if later is not None:
-                beta[: len(later)] = later @ self.next.T
-                changes += state[: len(later)].T @ later
-            both = state * beta
-            seen.append(now)
-            posterior.append(both)
-            later = self.symbols[now] * beta / scale[:, None]
-        seen, every = np.concatenate(seen), np.concatenate(posterior)
-        by_state = [np.bincount(seen, every[:, k], minlength=len(self.symbols)) for k in range(len(self.first))]
+                beta[: len(later)] = later @ back
+                changes += state[: len(later)].T @ (later if whole else later * counts[: len(later), None])
+            counts = ((first[: len(now)] <= step) & (step < end[: len(now)])).astype(state.dtype)
+            whole = counts.all()
+            likelihood += float(np.log(scale) @ counts)
+            state *= beta
+            posterior.append(state if whole else state * counts[:, None])
+            chances *= beta
+            later = chances
+        every = np.concatenate(posterior).T.astype(np.float64, order="C")
+        seen = np.concatenate([now for now, *_ in reversed(steps)])
+        by_state = [np.bincount(seen, one, minlength=len(self.symbols)) for one in every]
         return posterior[-1].sum(axis=0), changes * self.next, np.column_stack(by_state), likelihood
 
 
@@ -170,30 +185,54 @@ def fitted(first: np.ndarray, changes: np.ndarray, symbols: np.ndarray, overall:
                        (symbols + prior * overall[:, None]) / (symbols.sum(axis=0) + prior))
 
 
-def trained_parts(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts cut into parts of at most ``TRAINED_TOKENS``."""
-    cuts = [np.arange(start, end, TRAINED_TOKENS) for start, end in zip(offsets[:-1], offsets[1:])]
-    return symbols, np.append(np.concatenate(cuts), offsets[-1])
+def trained_parts(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in parts of at most ``TRAINED_TOKENS`` with their context: symbols, offsets and what counts in each part."""
+    parts = [(max(start, at - CONTEXT), at, min(at + TRAINED_TOKENS, end), min(at + TRAINED_TOKENS + CONTEXT, end))
+             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for at in range(start, end, TRAINED_TOKENS)]
+    first, counted, counted_end, end = np.array(parts, np.int64).reshape(-1, 4).T
+    cuts = np.concatenate([[0], np.cumsum(end - first)])
+    tokens = np.arange(cuts[-1]) + np.repeat(first - cuts[:-1], end - first)
+    return symbols[tokens], cuts, np.stack([counted, counted_end]) - first
 
 
 def encoded_parts(docs: DataFrame, vocabulary: Vocabulary, text: str) -> DataFrame:
-    """The symbols of all texts and the offsets of their parts, a row for each block of texts."""
+    """The parts of all texts, a row for each block of texts."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, text, 2 << 20):
-            symbols, offsets = trained_parts(*shared.value.symbols(*words_of(texts))[:2])
-            yield pa.RecordBatch.from_arrays([pa.array([symbols.astype("<i4").tobytes()]), pa.array([offsets.astype("<i8").tobytes()])], names=["symbols", "offsets"])
+        for _, texts in text_blocks(batches, text):
+            symbols, offsets, counted = trained_parts(*shared.value.symbols(*words_of(texts))[:2])
+            yield pa.RecordBatch.from_arrays([pa.array([one.tobytes()]) for one in (symbols.astype("<i4"), offsets.astype("<i4"), counted.astype("<i4"))], names=["symbols", "offsets", "counted"])
+
+    return cut_lineage(docs.select(f"`{text}`").mapInArrow(encode, PARTS))
 
-    return cut_lineage(docs.select(f"`{text}`").mapInArrow(encode, "symbols binary, offsets binary"))
 
+def read_parts(batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            symbols, offsets, counted = (np.frombuffer(one.as_buffer(), "<i4") for one in row)
+            yield symbols, offsets, counted.reshape(2, -1)
 
-def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", states: int = 8, start_rows: int = 1000,
-                start_chars: int = 8192, start_passes: int = 20, least_gain: float = 0.001, seed: int = 42) -> MarkovModel:
+
+def sample_parts(encoded: DataFrame, share: float, seed: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A random choice of parts from anywhere in the texts, the same for the same texts."""
+    def choose(batches) -> Iterator[pa.RecordBatch]:
+        for symbols, offsets, counted in read_parts(batches):
+            chosen = np.random.default_rng([seed, len(symbols), int(symbols.sum())]).random(len(offsets) - 1) < share
+            lengths = np.diff(offsets)
+            held = symbols[np.repeat(chosen, lengths)], np.append(0, np.cumsum(lengths[chosen])).astype("<i4"), counted[:, chosen]
+            if chosen.any():
+                yield pa.RecordBatch.from_arrays([pa.array([one.tobytes()]) for one in held], names=["symbols", "offsets", "counted"])
+
+    return [*read_parts(encoded.mapInArrow(choose, PARTS).toArrow().to_batches())]
+
+
+def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", states: int = 8, start_tokens: int = 400_000,
+                start_passes: int = 20, least_gain: float = 0.001, seed: int = 42) -> MarkovModel:
     """Train by Baum-Welch passes over all texts, each from counts added up across partitions.
 
     They end when one raises the log-likelihood by less than ``least_gain`` a token. The first starts from a model that
-    ``start_passes`` over the first ``start_chars`` characters of about ``start_rows`` texts have made of a random one.
+    ``start_passes`` over parts of texts with about ``start_tokens`` tokens in all have made of a random one.
     """
     overall = np.concatenate([vocabulary.counts, vocabulary.class_counts]) + 0.5
     overall /= overall.sum()
@@ -201,29 +240,30 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     model = fitted(np.ones(states), 20 * np.eye(states) + 1, overall[:, None] * random.gamma(1, 1, (len(overall), states)) * 1e5, overall)
     if not vocabulary.tokens:
         return model
-    share = min(1.0, start_rows / max(1, int(vocabulary.counts[vocabulary.end])))
-    chosen = docs.select(F.substring(f"`{text}`", 1, start_chars).alias("text")).sample(share, seed).toArrow()
-    sample = pc.fill_null(chosen["text"].combine_chunks(), "").cast(pa.string())
-    if len(sample):
-        parts = trained_parts(*vocabulary.symbols(*words_of(sample))[:2])
-        for _ in range(start_passes):
-            model = fitted(*model.expected(*parts)[:3], overall)
-    names = [f"state_{k}" for k in range(states)]
     encoded, size, before = encoded_parts(docs, vocabulary, text), vocabulary.size, -math.inf
+    sample = sample_parts(encoded, min(1.0, start_tokens / vocabulary.tokens), seed)
+    for _ in range(start_passes if sample else 0):
+        found = [model.expected(*parts)[:3] for parts in sample]
+        model = fitted(*map(sum, zip(*found)), overall)
+    # Every task sends a table of counts: one task for each core sends the fewest.
+    context = docs.sparkSession.sparkContext
+    encoded = encoded.coalesce(context.defaultParallelism)
+    names = [f"state_{k}" for k in range(states)]
     while True:
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = context.broadcast(MarkovModel(*(one.astype(np.float32) for one in (model.first, model.next, model.symbols))))
 
         def expect(batches) -> Iterator[pa.RecordBatch]:
             total = np.zeros((2 + states + size, states))
-            for batch in batches:
-                for symbols, offsets in zip(batch.column("symbols"), batch.column("offsets")):
-                    *found, likelihood = shared.value.expected(np.frombuffer(symbols.as_buffer(), "<i4"), np.frombuffer(offsets.as_buffer(), "<i8"))
-                    total[:-1] += np.concatenate([found[0][None], *found[1:]])
-                    total[-1, 0] += likelihood
+            for parts in read_parts(batches):
+                *found, likelihood = shared.value.expected(*parts)
+                total[0] += found[0]
+                total[1 : 1 + states] += found[1]
+                total[1 + states : -1] += found[2]
+                total[-1, 0] += likelihood
             rows = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))], names=["row", *names])
+            yield pa.RecordBatch.from_arrays([pa.array(rows.astype(np.int32)), *(pa.array(total[rows, k].astype(np.float32)) for k in range(states))], names=["row", *names])
 
-        counts = (encoded.mapInArrow(expect, "row long, " + ", ".join(f"{name} double" for name in names))
+        counts = (encoded.mapInArrow(expect, "row int, " + ", ".join(f"{name} float" for name in names))
                   .groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
         shared.unpersist()
         total = np.zeros((2 + states + size, states))

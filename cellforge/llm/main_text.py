@@ -10,6 +10,7 @@ headings and short paragraphs but not over links and lines unlike the running te
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -52,13 +53,13 @@ SPACE = re.compile(r"\s+")
 
 @dataclass
 class Line:
-    """A block's text with its characters in links and number of tags, whether it can be content, and the elements that hold it."""
+    """A block's text with its characters in links and number of tags, whether it can be content, and the innermost container that holds it."""
 
     text: str
     linked: int
     tags: int
     shown: bool
-    holders: tuple[int, ...]
+    holder: int
     article: int | None
     block: str
 
@@ -70,10 +71,10 @@ class Line:
 @dataclass
 class Element:
     name: str
-    number: int
     hidden: bool
     muted: bool  # its text is left out of the block around it
     article: int | None
+    holder: int = -1  # the innermost container, which may be the element itself
     link: bool = False
 
 
@@ -83,7 +84,10 @@ class LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[Element] = [Element("", 0, False, False, None)]
+        self.open: list[Element] = [Element("", False, False, None)]
+        self.names: Counter[str] = Counter()
+        #: The first line of each container and the line after its last.
+        self.containers: list[list[int]] = []
         self.parts: list[str] = []
         self.tags = self.seen = self.linked = 0
 
@@ -92,15 +96,18 @@ class LineParser(HTMLParser):
         self.parts.clear()
         if text:
             top = self.open[-1]
-            holders = tuple(e.number for e in self.open if e.name in CONTAINERS)
             block = next((e.name for e in reversed(self.open) if e.name in BLOCKS), "")
-            self.lines.append(Line(text, self.linked, self.tags, not top.hidden, holders, top.article, block))
+            self.lines.append(Line(text, self.linked, self.tags, not top.hidden, top.holder, top.article, block))
             self.tags = 0
         self.linked = 0
 
     def leave(self, depth: int) -> None:
         if any(e.name in BLOCKS for e in self.open[depth:]):
             self.end_line()
+        for element in self.open[depth:]:
+            self.names[element.name] -= 1
+            if element.name in CONTAINERS:
+                self.containers[element.holder][1] = len(self.lines)
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -129,11 +136,16 @@ class LineParser(HTMLParser):
         hidden = hidden or (tag not in ("html", "body", "article", "main") and ASIDE.search(named) is not None)
         article = top.article if inside or hidden or tag not in ARTICLES else self.seen
         muted = tag not in BLOCKS and (top.muted or hidden and not top.hidden)
-        self.open.append(Element(tag, self.seen, hidden, muted, article, top.link or tag == "a" and "href" in given))
+        holder = top.holder
+        if tag in CONTAINERS:
+            holder = len(self.containers)
+            self.containers.append([len(self.lines), -1])
+        self.names[tag] += 1
+        self.open.append(Element(tag, hidden, muted, article, holder, top.link or tag == "a" and "href" in given))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1 if self.names[tag] else 0, 0, -1):
             if self.open[depth].name == tag:
                 self.leave(depth)
                 return
@@ -149,6 +161,7 @@ class LineParser(HTMLParser):
     def read(self, html: str) -> list[Line]:
         self.feed(html)
         self.close()
+        self.leave(1)
         self.end_line()
         return self.lines
 
@@ -183,19 +196,17 @@ def is_menu(lines: list[Line]) -> list[bool]:
 def running_text(lines: list[Line], chosen: list[bool], cut: float) -> list[Line]:
     """The lines of an element that belong to its running text, which the ``chosen`` ones are sure to be part of.
 
-    It ends where something else follows the last chosen line. A heading with nothing but links below it is left out.
+    Other blocks between them, such as adverts, end nothing. A heading with nothing but links below it is left out.
     """
     menu = is_menu(lines)
     if all(menu):
         return lines
     blocks = TEXTS | {line.block for line, links in zip(lines, menu) if not links and line.ratio >= cut}
     fits = [not links and line.block in blocks for line, links in zip(lines, menu)]
-    sure = [at for at, (one, fit) in enumerate(zip(chosen, fits)) if one and fit]
-    if not sure:
+    if not any(one and fit for one, fit in zip(chosen, fits)):
         return [line for line, links in zip(lines, menu) if not links]
-    end = next((at for at in range(sure[-1], len(lines)) if not fits[at]), len(lines))
     kept: list[Line] = []
-    for at in reversed(range(end)):
+    for at in reversed(range(len(lines))):
         line = lines[at]
         closed = not kept or kept[-1].block in HEADINGS and kept[-1].block <= line.block
         if fits[at] and not (line.block in HEADINGS and closed and at + 1 < len(lines) and menu[at + 1]):
@@ -205,7 +216,8 @@ def running_text(lines: list[Line], chosen: list[bool], cut: float) -> list[Line
 
 def main_text(html: str) -> str:
     """The page's main text, a line for each block; empty if it has none."""
-    lines = LineParser().read(html)
+    parser = LineParser()
+    lines = parser.read(html)
     shown = [line for line in lines if line.shown]
     if not shown:
         return ""
@@ -217,9 +229,17 @@ def main_text(html: str) -> str:
     if articles:
         groups = [[line for line in shown if line.article == article] for article in sorted(articles)]
     else:
-        shared = set.intersection(*(set(line.holders) for line in chosen))
-        regions = {max(shared)} if shared else {line.holders[-1] if line.holders else 0 for line in chosen}
-        groups = [[line for line in shown if regions & {*line.holders, *([] if line.holders else [0])}]]
+        number = {id(line): at for at, line in enumerate(lines)}
+        first, last = number[id(chosen[0])], number[id(chosen[-1])]
+        shared = [(start, end) for start, end in parser.containers if start <= first and last < end]
+        regions = {line.holder for line in chosen}
+        # The innermost container of all chosen lines; without one, the innermost container of each.
+        inside = np.zeros(len(lines) + 1, int)
+        for start, end in shared[-1:] or [parser.containers[holder] for holder in regions - {-1}]:
+            inside[start] += 1
+            inside[end] -= 1
+        inside = np.cumsum(inside) > 0
+        groups = [[line for line in shown if inside[number[id(line)]] or not shared and line.holder == -1 and -1 in regions]]
     return "\n".join(line.text for group in groups for line in running_text(group, [value[id(line)] >= cut for line in group], cut))
 
 

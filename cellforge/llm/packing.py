@@ -12,6 +12,7 @@ import base64
 import bisect
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,12 +23,14 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
+from tokenizers import Tokenizer
 
 from cellforge.llm.blocks import text_blocks
 from cellforge.session import cut_lineage
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{50000}")
 
 
 @lru_cache(maxsize=2)
@@ -43,6 +46,18 @@ def byte_pair_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def vocabulary_tokenizer(ranks_file: str) -> Tokenizer:
+    return Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+
+
+def encode_text(text: str, ranks_file: str) -> list[int]:
+    """A text's token ids. Very long runs of white space overrun the faster encoder, so the slower one takes texts that hold any."""
+    if LONG_SPACE.search(text):
+        return vocabulary_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
+    return byte_pair_encoding(ranks_file).encode(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, *, key: str = "doc_id", text: str = "text", capacity: int = 1024,
                  end_token: int = 2, keep_ids: bool = False) -> DataFrame:
     """Each document's token ids and ``end_token``, cut into pieces of at most ``capacity`` ids.
@@ -57,11 +72,10 @@ def token_pieces(docs: DataFrame, ranks_file: str, *, key: str = "doc_id", text:
     fields = fields.add("ids", ArrayType(IntegerType())) if keep_ids else fields
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
-        encoding = byte_pair_encoding(ranks_file)
         for batch, texts in text_blocks(batches, text):
             rows, numbers, starts, lengths, checks, kept = [], [], [], [], [], []
             for row, one in enumerate(texts.to_pylist()):
-                ids = np.array([*encoding.encode(one, allowed_special="all"), end_token], "<u4")
+                ids = np.array([*encode_text(one, ranks_file), end_token], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):

@@ -72,13 +72,24 @@ def test_language_model_is_trained_on_all_texts_until_it_gains_no_more(spark):
     texts = [" ".join(pick.choices(words[k % 4], k=60)) for k in range(200)]
     docs = docs_of(spark, texts)
     vocabulary, _ = hidden_markov.frequent_words(hidden_markov.count_words(docs), 1000)
-    model = hidden_markov.train_model(docs, vocabulary, states=4, start_rows=2)
+    model = hidden_markov.train_model(docs, vocabulary, states=4, start_tokens=100)
     parts = vocabulary.symbols(*hidden_markov.words_of(pa.array(texts)))[:2]
     overall = np.concatenate([vocabulary.counts, vocabulary.class_counts]) + 0.5
     again = hidden_markov.fitted(*model.expected(*parts)[:3], overall / overall.sum())
     assert again.forward(*parts).sum() - model.forward(*parts).sum() < 0.002 * vocabulary.tokens
 
 
+def test_long_texts_are_counted_whole_in_parts(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "TRAINED_TOKENS", 100)
+    random_ = np.random.default_rng(4)
+    model = hidden_markov.MarkovModel(random_.dirichlet([1, 1]), random_.dirichlet([3, 3], 2), random_.dirichlet([1] * 5, 2).T)
+    symbols, offsets = random_.integers(0, 5, 1234), np.array([0, 3, 203, 1233, 1234])
+    whole, parts = model.expected(symbols, offsets), hidden_markov.trained_parts(symbols, offsets)
+    assert len(parts[1]) == 16 and np.diff(parts[2], axis=0).sum() == len(symbols)
+    for one, other in zip(whole, model.expected(*parts)):
+        assert np.allclose(one, other, rtol=1e-6)
+
+
 def test_merkle_fingerprints(spark):
     texts = ["a b c d e f\ng h\n\ni j", "a b c d e f\ng X\n\ni j", "a b c d e f\ng h\n\ni j", None, "", "\n", "\n\n", " a", "a"]
     rows = merkle.fingerprint_documents(docs_of(spark, texts)).orderBy("doc_id")
