@@ -95,8 +95,8 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def apply_repetition_rules(docs: DataFrame, text: str = "text", *, min_words: int = 10, window: int = 5,
-                           max_repeat_percent: int = 20, max_covered: float = 0.3,
-                           max_repeat_words: int = 100, keep_text: bool = False) -> DataFrame:
+                           max_repeat_percent: int = 20, max_covered: float = 0.2,
+                           max_repeat_words: int = 40, keep_text: bool = False) -> DataFrame:
     """Measure every text's repetition and say which to keep; all columns of ``docs`` stay, the text if ``keep_text``.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (words in runs of
