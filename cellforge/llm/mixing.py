@@ -2,7 +2,8 @@
 
 A document's expected number of copies is its source's target over its source's size. The whole part is
 taken for certain; for the rest the documents of a source are ranked by random odds divided by inclusion
-odds, and the first ones are taken until the source has its target.
+odds, and the first ones are taken until the source has its target. Inclusion odds grow with a document's size, so
+that of the documents to repeat, long ones come first more often.
 """
 
 from __future__ import annotations
@@ -33,7 +34,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], max_copies: int) ->
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
     levels = weighted.withColumn("level", left / F.sum("weight").over(after))
-    return levels.select("source", "source_size", F.least(limit, F.max("level").over(everything) * F.col("weight")).alias("target"))
+    return levels.select(*sizes.columns, F.least(limit, F.max("level").over(everything) * F.col("weight")).alias("target"))
+
+
+def rank_odds(key: Column, size: Column, mean_size: Column, seed: int) -> Column:
+    """Random odds over inclusion odds. These are relative sizes; a factor that a source's documents share would not change their order."""
+    random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 12) + 0.5) / F.lit(float(1 << 52))
+    return random / (1 - random) / (F.greatest(size, F.lit(1)) / F.greatest(mean_size, F.lit(1.0)))
+
+
+def rank_piece(odds: Column) -> Column:
+    """The piece of the order that a document falls into, much the same number of documents in each."""
+    return F.floor(odds / (1 + odds) * PIECES)
 
 
 def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: str = "source",
@@ -47,15 +59,13 @@ def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: s
     """
     rows = cut_lineage(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").cast("string").alias("source"),
                                    F.coalesce(size, F.lit(0)).cast("long").alias("size")))
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights, max_copies).select(F.col("source").alias("of"), "source_size", "target")
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
+    targets = source_targets(sources, weights, max_copies).withColumnRenamed("source", "of")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.col("expected") - F.col("certain")
-    random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / F.lit(float(1 << 52))
-    odds = random / (1 - random) * (1 - chance) / F.greatest(chance, F.lit(1e-12))
+    odds = rank_odds(F.col("key"), F.col("size"), F.col("mean_size"), seed)
     ranked = (rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("expected", expected)
               .withColumn("certain", F.floor(F.col("expected") + 1e-9)).withColumn("odds", odds)
-              .withColumn("piece", F.floor(F.col("odds") / (1 + F.col("odds")) * PIECES)))
+              .withColumn("piece", rank_piece(F.col("odds"))))
     pieces = ranked.groupBy(F.col("of").alias("in_source"), F.col("piece").alias("in_piece")).agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("in_source").orderBy("in_piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select("in_source", "in_piece", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"))

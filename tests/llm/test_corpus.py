@@ -95,9 +95,25 @@ def test_merkle_fingerprints(spark):
     rows = merkle.fingerprint_documents(docs_of(spark, texts)).orderBy("doc_id")
     prints = [row["fingerprint"] for row in rows.collect()]
     assert prints[0] == prints[2] and prints[3] == prints[4] and len(set(prints)) == len(texts) - 2
-    pair = rows.where("doc_id = 0").select(F.col("tree").alias("a")).crossJoin(rows.where("doc_id = 1").select(F.col("tree").alias("b")))
-    row = pair.select(merkle.changed_paragraphs(F.col("a"), F.col("b")).alias("where"), merkle.likeness(merkle.phrase_codes(F.col("a")), merkle.phrase_codes(F.col("b"))).alias("like")).first()
-    assert [tuple(place) for place in row["where"]] == [(0, 1)] and row["like"] == 0.75
+    pairs = rows.select(F.col("doc_id").alias("i"), F.col("tree").alias("a")).crossJoin(rows.select(F.col("doc_id").alias("j"), F.col("tree").alias("b")))
+    found = {(row["i"], row["j"]): row for row in pairs.select("i", "j", merkle.differing(F.col("a"), F.col("b")).alias("where"), merkle.likeness(F.col("a"), F.col("b")).alias("like")).collect()}
+    assert [tuple(place)[:2] for place in found[0, 1]["where"]] == [(0, 1)] and found[0, 1]["like"] == 0.75
+    for i, one in enumerate(texts):
+        for j, other in enumerate(texts):
+            places = [[paragraph for paragraph in section.split("\n")] for section in (other or "").split("\n\n")]
+            want = [(s, p) for s, section in enumerate((one or "").split("\n\n")) for p, paragraph in enumerate(section.split("\n"))
+                    if s >= len(places) or p >= len(places[s]) or places[s][p] != paragraph]
+            assert [tuple(place)[:2] for place in found[i, j]["where"]] == want
+            assert found[i, j]["like"] == found[j, i]["like"] and (not want or (one or "").split() != (other or "").split() or found[i, j]["like"] <= 1)
+
+
+def test_likeness_finds_moved_text(spark):
+    lines = [f"line {k} holds words of its own" for k in range(50)]
+    texts = ["\n".join(lines), "\n".join(["new first line", *lines]), "\n".join(f"other {k} text {k} here {k}" for k in range(50))]
+    rows = merkle.fingerprint_documents(docs_of(spark, texts)).select("doc_id", "tree")
+    first = rows.where("doc_id = 0").select(F.col("tree").alias("a"))
+    like = [row[0] for row in rows.crossJoin(first).orderBy("doc_id").select(merkle.likeness(F.col("a"), F.col("tree"))).collect()]
+    assert like[0] == 1 and like[1] > 0.95 and like[2] < 0.1
 
 
 def test_golay_keys_meet_for_three_bits():
@@ -148,6 +164,21 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0), size).count() == 0
 
 
+def test_long_documents_are_likelier_to_be_repeated(spark):
+    # One source of three weighs most, so that some of its documents are taken once more than others.
+    rows = [(k, None, "a" if k < 4000 else "b", None, None) for k in range(12_000)]
+    size = F.when(F.col("doc_id") % 2 == 0, 300).otherwise(100)
+    found = mixing.mix_sources(spark.createDataFrame(rows, DOCS), size).where("doc_id < 4000").toPandas()
+    more = found[found["copies"] == found["copies"].max()]["size"].value_counts(normalize=True)
+    assert found["copies"].nunique() == 2 and more[300] > 0.55 and more[100] > 0.1
+
+
+def test_a_source_is_spread_over_many_groups(spark):
+    size = F.when(F.col("id") % 2 == 0, 30).otherwise(10)
+    pieces = spark.range(20_000).groupBy(mixing.rank_piece(mixing.rank_odds(F.col("id"), size, F.lit(20.0), 42))).count()
+    assert pieces.agg(F.max("count")).first()[0] < 100
+
+
 def test_packing_is_gapless_and_tight(spark):
     pick = random.Random(6)
     texts = [" ".join(pick.choices(["pack", "some", "long-ish", "words"], k=pick.choice([3, 40, 300, 900]))) for _ in range(150)] + [None, "", "pack"]

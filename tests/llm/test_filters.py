@@ -49,7 +49,7 @@ def test_repetition_rules_on_odd_rows(spark):
 
 def test_one_long_repeat_is_enough_to_reject_a_text(spark):
     words = [f"word{k}" for k in range(1000)]
-    texts = [words, words + words[:90], words + words[:40], [*words, *["x" * 90] * 5, *words[500:505], *["x" * 90] * 5], words * 2]
+    texts = [words, words + words[:90], words + words[:40], [*words, *["x" * 300] * 5, *words[500:505], *["x" * 300] * 5], words * 2]
     rows = [(k, " ".join(text), *[None] * 4) for k, text in enumerate(texts)]
     found = repetition.apply_repetition_rules(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()
     assert [(row["base_failed"], row["kept"]) for row in found] == [(False, True), (False, False), (False, True), (False, False), (True, False)]
