@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it. Texts without words are taken as often as their source's others."""
+    """Each document as often as the mix of sources takes it. Texts without words are the last to be repeated or left out first."""
     mixed = mixing.mix_sources(docs, word_count("text"))
     copies = mixed.groupBy(F.col("doc_id").alias("_of")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_of"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
