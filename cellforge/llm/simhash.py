@@ -28,6 +28,10 @@ GENERATOR = 0b101011100011
 #: First bit and width of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 MAX_BITS = 3
+#: Keys take so many bits: a pair of segments and two codewords.
+KEY_BITS = 26
+#: Own codewords of so many fingerprints are compared in one group.
+HOT_KEY = 1 << 16
 #: Pairs of fingerprints compared at once.
 COMPARED = 1 << 21
 
@@ -173,8 +177,17 @@ def _near(batches) -> Iterator[pa.RecordBatch]:
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that join the same fingerprints (distinct longs) as all pairs with up to three differing bits do."""
+    """Links ``a``, ``b`` that join the same fingerprints (distinct longs) as all pairs with up to three differing bits do.
+
+    Where many fingerprints share their own codewords, these are dealt to several groups, each of which sees all the others.
+    """
     keys = prints.mapInArrow(_keys, "key long, probe boolean, fingerprint long")
+    hot = cut_lineage(keys.where("not probe").groupBy("key").agg(F.ceil(F.count("*") / HOT_KEY).alias("groups")).where("groups > 1"))
+    if not hot.isEmpty():
+        spread = keys.join(hot.withColumnRenamed("key", "hot"), F.col("key") == F.col("hot"), "left").withColumn("groups", F.coalesce("groups", F.lit(1)))
+        spread = spread.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        elsewhere = F.pmod(F.xxhash64("fingerprint"), F.col("groups")) != F.col("group")
+        keys = spread.select((F.col("group") * (1 << KEY_BITS) + F.col("key")).alias("key"), (F.col("probe") | elsewhere).alias("probe"), "fingerprint")
     return keys.repartition("key").sortWithinPartitions("key", "probe").mapInArrow(_near, "a long, b long")
 
 

@@ -127,7 +127,9 @@ def test_golay_keys_meet_for_three_bits():
         assert sum(words[0][k][row, 0] in words[1][k][row] for k in range(3)) >= 2
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("hot_key", [simhash.HOT_KEY, 7])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(simhash, "HOT_KEY", hot_key)
     pick = random.Random(4)
     base = [f"w{k}" for k in range(400)]
     texts = [" ".join(base)] * 3 + [None, "", "one", "ONE", "two words"]
