@@ -126,6 +126,10 @@ class MarkovModel:
     next: np.ndarray
     symbols: np.ndarray
 
+    def compact(self) -> MarkovModel:
+        """The same model in single precision, for training."""
+        return MarkovModel(*(one.astype(np.float32) for one in (self.first, self.next, self.symbols)))
+
     def forward(self, symbols: np.ndarray, offsets: np.ndarray, keep: list | None = None) -> np.ndarray:
         """The natural logarithm of each sequence's likelihood, by the scaled forward recursion over all at once.
 
@@ -214,8 +218,8 @@ def read_parts(batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             yield symbols, offsets, counted.reshape(2, -1)
 
 
-def sample_parts(encoded: DataFrame, share: float, seed: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A random choice of parts from anywhere in the texts, the same for the same texts."""
+def sample_parts(encoded: DataFrame, share: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random choice of parts from anywhere in the texts, the same for the same texts; there may be none."""
     def choose(batches) -> Iterator[pa.RecordBatch]:
         for symbols, offsets, counted in read_parts(batches):
             chosen = np.random.default_rng([seed, len(symbols), int(symbols.sum())]).random(len(offsets) - 1) < share
@@ -224,7 +228,10 @@ def sample_parts(encoded: DataFrame, share: float, seed: int) -> list[tuple[np.n
             if chosen.any():
                 yield pa.RecordBatch.from_arrays([pa.array([one.tobytes()]) for one in held], names=["symbols", "offsets", "counted"])
 
-    return [*read_parts(encoded.mapInArrow(choose, PARTS).toArrow().to_batches())]
+    found = [*read_parts(encoded.mapInArrow(choose, PARTS).toArrow().to_batches())]
+    lengths = [np.diff(offsets) for _, offsets, _ in found]
+    return (np.concatenate([np.empty(0, np.int32), *(symbols for symbols, *_ in found)]), np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64),
+            np.concatenate([np.empty((2, 0), np.int32), *(counted for *_, counted in found)], axis=1))
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", states: int = 8, start_tokens: int = 400_000,
@@ -242,15 +249,14 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
         return model
     encoded, size, before = encoded_parts(docs, vocabulary, text), vocabulary.size, -math.inf
     sample = sample_parts(encoded, min(1.0, start_tokens / vocabulary.tokens), seed)
-    for _ in range(start_passes if sample else 0):
-        found = [model.expected(*parts)[:3] for parts in sample]
-        model = fitted(*map(sum, zip(*found)), overall)
+    for _ in range(start_passes if len(sample[0]) else 0):
+        model = fitted(*model.compact().expected(*sample)[:3], overall)
     # Every task sends a table of counts: one task for each core sends the fewest.
     context = docs.sparkSession.sparkContext
     encoded = encoded.coalesce(context.defaultParallelism)
     names = [f"state_{k}" for k in range(states)]
     while True:
-        shared = context.broadcast(MarkovModel(*(one.astype(np.float32) for one in (model.first, model.next, model.symbols))))
+        shared = context.broadcast(model.compact())
 
         def expect(batches) -> Iterator[pa.RecordBatch]:
             total = np.zeros((2 + states + size, states))
