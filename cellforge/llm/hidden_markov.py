@@ -141,13 +141,14 @@ class MarkovModel:
         found, state, every = np.zeros(len(lengths)), None, np.ones(len(self.first), self.first.dtype)
         for step, n in enumerate(open_):
             now = symbols[starts[:n] + step]
-            chances = self.symbols[now]
+            chances = self.symbols.take(now, axis=0)
             state = chances * (self.first if state is None else state[:n] @ self.next)
             scale = state @ every
-            state /= scale[:, None]
+            inverse = (1 / scale)[:, None]
+            state *= inverse
             found[:n] += np.log(scale)
             if keep is not None:
-                chances /= scale[:, None]
+                chances *= inverse
                 keep.append((now, state, scale, chances))
         result = np.empty(len(lengths))
         result[order] = found
@@ -189,6 +190,12 @@ def fitted(first: np.ndarray, changes: np.ndarray, symbols: np.ndarray, overall:
                        (symbols + prior * overall[:, None]) / (symbols.sum(axis=0) + prior))
 
 
+def further(old: MarkovModel, new: MarkovModel, step: float = 1.6) -> MarkovModel:
+    """A model beyond the new one, seen from the old: it needs fewer passes to the same optimum."""
+    first, next_, symbols = (a * (b / a) ** step for a, b in ((old.first, new.first), (old.next, new.next), (old.symbols, new.symbols)))
+    return MarkovModel(first / first.sum(), next_ / next_.sum(axis=1, keepdims=True), symbols / symbols.sum(axis=0))
+
+
 def trained_parts(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts in parts of at most ``TRAINED_TOKENS`` with their context: symbols, offsets and what counts in each part."""
     parts = [(max(start, at - CONTEXT), at, min(at + TRAINED_TOKENS, end), min(at + TRAINED_TOKENS + CONTEXT, end))
@@ -238,7 +245,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
                 start_passes: int = 20, least_gain: float = 0.001, seed: int = 42) -> MarkovModel:
     """Train by Baum-Welch passes over all texts, each from counts added up across partitions.
 
-    They end when one raises the log-likelihood by less than ``least_gain`` a token. The first starts from a model that
+    They end when one raises the log-likelihood by less than ``least_gain`` a token. After the second, each goes a step beyond
+    what the counts say, which is taken back if it lowers the likelihood. The first starts from a model that
     ``start_passes`` over parts of texts with about ``start_tokens`` tokens in all have made of a random one.
     """
     overall = np.concatenate([vocabulary.counts, vocabulary.class_counts]) + 0.5
@@ -274,10 +282,14 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
         shared.unpersist()
         total = np.zeros((2 + states + size, states))
         total[counts["row"].to_numpy()] = np.column_stack([counts[name].to_numpy() for name in names])
-        model = fitted(total[0], total[1 : 1 + states], total[1 + states : -1], overall)
+        if total[-1, 0] < before:
+            # The last step went too far: go on from the model that it started from.
+            model, before = safe, -math.inf
+            continue
+        new = fitted(total[0], total[1 : 1 + states], total[1 + states : -1], overall)
         if total[-1, 0] - before < least_gain * vocabulary.tokens:
-            return model
-        before = total[-1, 0]
+            return new
+        model, safe, before = new if before == -math.inf else further(model, new), new, total[-1, 0]
 
 
 def score_texts(docs: DataFrame, trained_on: Column, *, key: str = "doc_id", text: str = "text", most_symbols: int = 131_072,
