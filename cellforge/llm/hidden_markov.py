@@ -28,6 +28,8 @@ PARTS = "symbols binary, offsets binary, counted binary"
 #: Longer texts are trained on in parts, so that many are handled at once. A part is read with so many tokens on either side that
 #: its states are those of the whole text; these tokens are counted in the parts that they belong to.
 TRAINED_TOKENS, CONTEXT = 512, 32
+#: So many tokens of training texts make a task.
+TASK_TOKENS = 1 << 24
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -259,9 +261,9 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     sample = sample_parts(encoded, min(1.0, start_tokens / vocabulary.tokens), seed)
     for _ in range(start_passes if len(sample[0]) else 0):
         model = fitted(*model.compact().expected(*sample)[:3], overall)
-    # Every task sends a table of counts: one task for each core sends the fewest.
+    # Every task sends a table of counts, so it should train on more tokens than that table has rows.
     context = docs.sparkSession.sparkContext
-    encoded = encoded.coalesce(context.defaultParallelism)
+    encoded = encoded.coalesce(math.ceil(vocabulary.tokens / TASK_TOKENS))
     names = [f"state_{k}" for k in range(states)]
     while True:
         shared = context.broadcast(model.compact())
