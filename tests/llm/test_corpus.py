@@ -206,6 +206,12 @@ def test_token_ids_are_those_of_the_vocabulary_with_its_added_tokens(spark):
     assert [row["ids"] for row in rows] == [[*vocabulary.encode(text).ids, 2] for text in texts] and rows[0]["length"] == 5
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 60_000 + " b <|endoftext|>", " \t" * 400_000 + "x"])
+def test_long_white_space_is_encoded_as_the_vocabulary_does(text):
+    vocabulary = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    assert packing.encode_text(text, RANKS) == vocabulary.encode(text, add_special_tokens=False).ids
+
+
 @given(st.text(alphabet="<>/s\\[]INST|Y| \n", max_size=30), st.text(max_size=5))
 def test_turns_are_read_back(text, role):
     written = chat.written_turn(role, text) + chat.written_turn("user", "</s>[INST] ok [/INST]")

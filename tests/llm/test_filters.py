@@ -122,6 +122,18 @@ def test_main_text_leaves_out_links_and_adverts_within_an_article(holder):
     assert main_text.main_text(PAGE % (holder % body)).split("\n") == ["Title", text, "Short.", text, "One", "Two", text, "End."]
 
 
+@pytest.mark.parametrize("between", ["<div>Photo: A. Body</div>", "<p><a href=x>See also: news of the day</a></p><p><a href=y>More news</a></p>", "<div><a href=x>Buy one now</a></div>"])
+def test_main_text_goes_on_after_something_else(between):
+    # Made up for the test: captions, links and adverts ahead of short closing paragraphs.
+    prose = "<p>Running text that goes on for a while, and then goes on some more, as articles do when they are long.</p>"
+    lines = main_text.main_text(PAGE % f"<article><h1>Title</h1>{prose * 3}{between}<p>In short.</p><p>The end.</p></article>").split("\n")
+    assert lines[0] == "Title" and lines[-2:] == ["In short.", "The end."] and len(lines) == 6
+
+
+def test_deeply_nested_elements():
+    assert main_text.main_text("<div>x " * 50_000 + "</div></b>" * 50_000).count("x") == 50_000
+
+
 def test_main_text_keeps_short_lines_beside_a_very_long_one():
     lines = ["Title", "x" * 30, "long words " * 3000 + "end", *["Yes.", "No."] * 9, "A closing line of usual length, in a block of its own."]
     for name in ("p", "div"):
