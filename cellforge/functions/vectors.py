@@ -16,11 +16,3 @@ def squared_distance(a: Column, b: Column) -> Column:
     """Squared Euclidean distance of two equally long arrays."""
     diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
-
-
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, d: acc + d)
-
-
-def scale(a: Column, factor: Column) -> Column:
-    return F.transform(a, lambda x: x * factor)

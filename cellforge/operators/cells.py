@@ -85,14 +85,16 @@ def read_post_messages(cells: DataFrame) -> DataFrame:
 def current_messages(cells: DataFrame, extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Posts whose current ``p:message`` is not null, with that message (and optional extra cells)."""
     wanted = {"message": POST_COLUMNS["message"], **(extra or {})}
-    return current_values(cells, wanted).where(F.col("message").isNotNull())
+    # A post without a message cell is never kept, so other cells need not be read.
+    return current_values(only_cells(cells, list(wanted.values())), wanted).where(F.col("message").isNotNull())
 
 
-def posts_to_annotate(cells: DataFrame, skip_processed: bool = False) -> DataFrame:
+def posts_to_annotate(cells: DataFrame, skip_processed: bool = False, written: DataFrame | None = None) -> DataFrame:
     """Posts with a current message, optionally only those not flagged ``f:is_processed = '1'``.
 
     The flag is read either way; by default every post with a message is kept,
-    so a re-run annotates everything again.
+    so a re-run annotates everything again. ``written`` has the cells of a table that annotation
+    writes its flags to; a flag in either table counts.
     """
     wanted = {"message": POST_COLUMNS["message"], "is_processed": POST_COLUMNS["is_processed"]}
     # A post without a message cell is never kept, so other cells need not be read.
@@ -100,6 +102,10 @@ def posts_to_annotate(cells: DataFrame, skip_processed: bool = False) -> DataFra
     posts = posts.where(F.col("message").isNotNull())
     if skip_processed:
         posts = posts.where(F.col("is_processed").isNull() | (F.col("is_processed") != "1"))
+        if written is not None:
+            flag = POST_COLUMNS["is_processed"]
+            done = current_values(only_cells(written, [flag]), {"flag": flag}).where(F.col("flag") == "1")
+            posts = posts.join(done, "row_key", "left_anti")
     return posts.select("row_key", "message")
 
 

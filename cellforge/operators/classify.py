@@ -40,8 +40,12 @@ def levels(df: DataFrame) -> DataFrame:
     values = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(c).alias("column"), F.col(c).alias("level"))
                        for i, c in enumerate(CATEGORICAL)])
     found = df.select(F.inline(values)).where(F.col("level").isNotNull()).distinct()
-    index = F.row_number().over(Window.orderBy("place", "level")) - 1
-    return cut_lineage(found.select(index.alias("index"), "column", "level"))
+    # Ranges of levels are numbered apart, then moved on by what the ranges before them hold.
+    ranged = cut_lineage(found.repartitionByRange("place", "level").withColumn("part", F.spark_partition_id()))
+    ahead = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    before = ranged.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(ahead, F.lit(0)).alias("before"))
+    index = F.row_number().over(Window.partitionBy("part").orderBy("place", "level")) - 1 + F.col("before")
+    return cut_lineage(ranged.join(before, "part").select(index.cast("int").alias("index"), "column", "level"))
 
 
 def _by_level(df: DataFrame, table: DataFrame, value: str) -> tuple[DataFrame, list[Column]]:

@@ -62,9 +62,10 @@ READ_POST_MESSAGES_SQL = ("SELECT row_key, " + _current_cell_sql("message", "p",
                           + " FROM post_cells GROUP BY row_key")
 
 
-def posts_to_annotate(spark: SparkSession, table_dir: str, skip_processed: bool = False) -> DataFrame:
-    """Posts with a current message (optionally only unprocessed ones)."""
-    return C.posts_to_annotate(_cells(spark, table_dir), skip_processed)
+def posts_to_annotate(spark: SparkSession, table_dir: str, skip_processed: bool = False, annotation_table: str | None = None) -> DataFrame:
+    """Posts with a current message (optionally only those that neither this table nor the one that annotation writes to flags as done)."""
+    written = cell_store.read_cells(spark, annotation_table) if annotation_table else None
+    return C.posts_to_annotate(_cells(spark, table_dir), skip_processed, written)
 
 
 POSTS_TO_ANNOTATE_SQL = ("SELECT row_key, message FROM (SELECT row_key, "

@@ -65,9 +65,11 @@ def write_by_target_table(cells: DataFrame, path: str) -> None:
     """Append cells to the table named in each row's ``target_table`` column.
 
     All tables share one folder partitioned by ``target_table``, so a reader of
-    one table prunes the others away at planning time.
+    one table prunes the others away at planning time. Names that start with an underscore get
+    a second one in the folder's name, as some of them have a meaning there.
     """
-    (cells.select("target_table", *[f.name for f in CELL_SCHEMA.fields])
+    name = F.col("target_table")
+    (cells.select(F.when(name.startswith("_"), F.concat(F.lit("_"), name)).otherwise(name).alias("target_table"), *[f.name for f in CELL_SCHEMA.fields])
      .write.mode("append").partitionBy("target_table").parquet(path))
 
 
@@ -75,7 +77,9 @@ def read_target_tables(spark: SparkSession, path: str) -> DataFrame:
     """The current cells of all tables below ``path``, each with its ``target_table``; a filter on it reads that table alone."""
     schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("target_table", T.StringType())])
     newest = F.max_by(F.struct("ts", "seq", "value"), F.struct("ts", "seq"))
-    return (spark.read.schema(schema).parquet(path).groupBy("target_table", "row_key", "family", "qualifier")
+    name = F.col("target_table")
+    stored = spark.read.schema(schema).parquet(path).withColumn("target_table", F.when(name.startswith("_"), F.expr("substring(target_table, 2)")).otherwise(name))
+    return (stored.groupBy("target_table", "row_key", "family", "qualifier")
             .agg(newest.alias("cell")).select("target_table", "row_key", "family", "qualifier", "cell.*"))
 
 

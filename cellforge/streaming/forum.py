@@ -52,9 +52,11 @@ def ingest_forum_rows(spark: SparkSession, source: str, work: str, checkpoint: s
     cells_path, quarantine_path = f"{work}/cells", f"{work}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = FR.parse_in_row(batch)
+        # Both tables are made from the batch, whose repeats are looked up in the stream's state once.
+        parsed = FR.parse_in_row(batch).persist()
         cell_store.commit(FR.decode_cells(parsed), cells_path, batch_id)
         cell_store.commit(FR.rejected_rows(parsed), quarantine_path, batch_id)
+        parsed.unpersist()
 
     run_until_caught_up(_distinct_rows(spark, source, files_per_batch), handle, checkpoint)
     return cell_store.read_all_committed(spark, cells_path, DECODED_SCHEMA)

@@ -4,7 +4,10 @@ import pytest
 
 from cellforge.operators import cells as C
 from cellforge.plans import cells as P
+from cellforge.plans import text as text_jobs
+from cellforge.plans.annotate import run_annotate_posts
 from cellforge.sources import cell_store
+from cellforge.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -103,3 +106,29 @@ def test_approx_counts_close_to_exact(spark, sf01):
     for fam, r in exact.items():
         assert abs(approx[fam].approx_row_keys - r.row_keys) <= 0.02 * r.row_keys
         assert abs(approx[fam].approx_cells - r.cells) <= 0.02 * r.cells
+
+
+def test_tables_of_any_name_are_kept_apart(spark, tmp_dir):
+    names = ["a/b", "_a", "__a", "a", "__HIVE_DEFAULT_PARTITION__", "x=1 %"]
+    cells = spark.createDataFrame([(name, f"r{k}", "p", "q", dt.datetime(2025, 1, 1), k, "v") for k, name in enumerate(names)],
+                                  "target_table string, row_key string, family string, qualifier string, ts timestamp, seq long, value string")
+    cell_store.write_by_target_table(cells, f"{tmp_dir}/tables")
+    found = cell_store.read_target_tables(spark, f"{tmp_dir}/tables")
+    assert {(row["target_table"], row["row_key"]) for row in found.collect()} == {(name, f"r{k}") for k, name in enumerate(names)}
+    assert [row["row_key"] for row in found.where("target_table = '__a'").collect()] == ["r2"]
+
+
+def test_annotated_posts_are_not_returned_again(spark, sf001, tmp_dir):
+    cells = read_table(spark, sf001, "post_cells")
+    some = cells.join(cells.select("row_key").distinct().orderBy("row_key").limit(5), "row_key", "left_semi")
+    run = run_annotate_posts(spark, some, read_table(spark, sf001, "lexicon"), read_table(spark, sf001, "gazetteer"), f"{tmp_dir}/annotations")
+    handled = {row["row_key"] for row in run.cells.select("row_key").distinct().collect()}
+    before = {row["row_key"] for row in P.posts_to_annotate(spark, sf001, skip_processed=True).collect()}
+    after = {row["row_key"] for row in P.posts_to_annotate(spark, sf001, skip_processed=True, annotation_table=f"{tmp_dir}/annotations").collect()}
+    assert handled and after == before - handled
+
+
+def test_message_filter_reaches_the_scan(spark, sf001, capsys):
+    text_jobs.tokenize_messages(spark, sf001).explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "message" in pushed and "family" in pushed
