@@ -40,12 +40,49 @@ def _members(docs: DataFrame, group: list[str], doc: str, side: str) -> DataFram
 
 def _take(pairs: DataFrame, taken: DataFrame, members: DataFrame, group: list[str], side: str) -> DataFrame:
     """``pairs`` with one side's kinds moved on by what was taken; kinds without a free member go."""
-    gone = taken.select(*group, f"{side}_kind", F.col("n").alias("_n"))
+    gone = taken.groupBy(*group, f"{side}_kind").agg(F.sum("n").alias("_n"))
     moved = (pairs.join(gone, [*group, f"{side}_kind"], "left")
              .withColumn(f"{side}_used", F.col(f"{side}_used") + F.coalesce("_n", F.lit(0))).drop("_n", f"{side}_next", f"{side}_size"))
     return moved.join(members, [*group, f"{side}_kind", f"{side}_used"])
 
 
+def _best_choices(remaining: DataFrame, group: list[str]) -> DataFrame:
+    """``remaining`` with each side's rank of the pair, and whether the pair belongs to two sets that tie.
+
+    ``left_set`` and ``right_set`` stand for all best partners of a kind. Two sets tie when each member's best partners
+    are exactly the other set. ``alone`` marks a pair of which neither side has another partner as good.
+    """
+    s9 = F.col("s9")
+    of = {side: Window.partitionBy(*group, f"{side}_kind") for side in ("left", "right")}
+    other = {"left": "right", "right": "left"}
+    for side, rank in (("left", "l"), ("right", "r")):
+        best = s9 == F.col(f"{side}_best")
+        remaining = (remaining.withColumn(f"{side}_best", F.max("s9").over(of[side]))
+                     .withColumn(f"{side}_set", F.bit_xor(F.when(best, F.xxhash64(f"{other[side]}_kind"))).over(of[side]))
+                     .withColumn(f"{side}_ties", F.count_if(best).over(of[side]))
+                     .withColumn(rank, F.row_number().over(of[side].orderBy(F.desc("s9"), f"{other[side]}_next"))))
+    for side in ("right", "left"):
+        best, partner = s9 == F.col(f"{side}_best"), F.when(s9 == F.col(f"{side}_best"), F.col(f"{other[side]}_set"))
+        remaining = remaining.withColumn(f"{side}_tied", F.bool_and(F.when(best, s9 == F.col(f"{other[side]}_best"))).over(of[side])
+                                         & (F.min(partner).over(of[side]) == F.max(partner).over(of[side])))
+    return (remaining.withColumn("tied", F.expr("left_tied AND right_tied AND s9 = left_best AND s9 = right_best"))
+            .withColumn("alone", F.expr("left_ties = 1 AND right_ties = 1")))
+
+
+def _pair_by_rank(tied: DataFrame, lefts: DataFrame, rights: DataFrame, group: list[str]) -> DataFrame:
+    """The free members of sets that tie, paired in order of id until one set is used up."""
+    sets = [*group, "left_set", "right_set", "s9"]
+
+    def placed(members: DataFrame, side: str, rank: str) -> DataFrame:
+        kinds = tied.where(F.col(rank) == 1).select(*sets, f"{side}_kind", F.col(f"{side}_used").alias("_from"))
+        place = F.row_number().over(Window.partitionBy(*sets).orderBy(f"{side}_next"))
+        return (members.join(kinds, [*group, f"{side}_kind"]).where(F.col(f"{side}_used") >= F.col("_from"))
+                .select(*sets, f"{side}_kind", f"{side}_used", place.alias("place")))
+
+    return (placed(lefts, "left", "l").join(placed(rights, "right", "r"), [*sets, "place"])
+            .select(*group, "left_kind", "right_kind", "left_used", "right_used", F.lit(1).cast("long").alias("n")))
+
+
 def greedy_match(scored: DataFrame, left_docs: DataFrame, right_docs: DataFrame,
                  group: list[str], left: str, right: str, score: str = "score") -> DataFrame:
     """``(*group, left, right, score)`` accepted by greedy descending matching.
@@ -61,17 +98,15 @@ def greedy_match(scored: DataFrame, left_docs: DataFrame, right_docs: DataFrame,
     remaining = cut_lineage(scores.select(*group, "left_kind", "right_kind", rounded(F.col("exact")).alias("s9")).where("s9 > 0")
                             .join(lefts.where("left_used = 0"), [*group, "left_kind"])
                             .join(rights.where("right_used = 0"), [*group, "right_kind"]))
-    for_left = Window.partitionBy(*group, "left_kind").orderBy(F.desc("s9"), "right_next")
-    for_right = Window.partitionBy(*group, "right_kind").orderBy(F.desc("s9"), "left_next")
     both = F.least(F.col("left_size") - F.col("left_used"), F.col("right_size") - F.col("right_used"))
     rounds = []
     while not remaining.isEmpty():
-        ranked = remaining.select(
-            "*", F.row_number().over(for_left).alias("l"), F.row_number().over(for_right).alias("r"),
-            F.greatest(F.lead("s9").over(for_left), F.lead("s9").over(for_right)).alias("second"))
-        alone = F.col("second").isNull() | (F.col("second") < F.col("s9"))
-        taken = cut_lineage(ranked.where("l = 1 AND r = 1").select(
-            *group, "left_kind", "right_kind", "left_used", "right_used", F.when(alone, both).otherwise(1).alias("n")))
+        choices = cut_lineage(_best_choices(remaining, group).where("(l = 1 AND r = 1) OR (tied AND NOT alone AND (l = 1 OR r = 1))"))
+        taken = choices.where("l = 1 AND r = 1 AND (alone OR NOT tied)").select(
+            *group, "left_kind", "right_kind", "left_used", "right_used", F.when(F.col("alone"), both).otherwise(1).cast("long").alias("n"))
+        tied = choices.where("tied AND NOT alone")
+        if not tied.isEmpty():
+            taken = cut_lineage(taken.unionByName(_pair_by_rank(tied, lefts, rights, group)))
         rounds.append(taken)
         remaining = cut_lineage(_take(_take(remaining, taken, lefts, group, "left"), taken, rights, group, "right"))
     ids = [F.col("left_next").alias(left), F.col("right_next").alias(right)]

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellforge.operators import matching as matching_operator
 from cellforge.operators.matching import greedy_match
@@ -77,6 +78,32 @@ def test_many_copies_match_in_few_rounds(spark, monkeypatch):
     assert len(saved) < 12
 
 
+def test_different_documents_that_all_tie_match_in_few_rounds(spark, monkeypatch):
+    n = 500
+    ids = spark.range(n).select(F.lit(0).alias("g"), F.col("id").alias("l"))
+    other = spark.range(n).select(F.lit(0).alias("g"), (F.col("id") * 7 % n).alias("r"))
+    # Even ids tie with even ones and odd ids with odd ones, at another score.
+    scored = ids.join(other, "g").where("l % 2 = r % 2").withColumn("score", F.expr("IF(l % 2 = 0, 0.5, 0.25)"))
+    saved = []
+    monkeypatch.setattr(matching_operator, "cut_lineage", lambda df: saved.append(1) or cut_lineage(df))
+    assert {row.l: row.r for row in greedy_match(scored, ids, other, ["g"], "l", "r").collect()} == {i: i for i in range(n)}
+    assert len(saved) < 12
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_copies_and_ties_equal_the_sequential_walk(spark, seed):
+    rnd = random.Random(seed)
+    kinds = {side: [rnd.randrange(6) for _ in range(14)] for side in "lr"}
+    score = {(a, b): rnd.choice([0.0, 0.3, 0.3, 0.3, 0.6]) for a in range(6) for b in range(6)}
+    first = {side: [kinds[side].index(kind) for kind in kinds[side]] for side in "lr"}
+    docs = {side: spark.createDataFrame([(0, i, like) for i, like in enumerate(first[side])], f"g long, {side} long, like long") for side in "lr"}
+    pairs = [(0, i, j, score[kinds["l"][i], kinds["r"][j]]) for i in sorted(set(first["l"])) for j in sorted(set(first["r"]))]
+    scored = spark.createDataFrame([p for p in pairs if p[3] > 0] or [(0, 0, 0, 0.0)], "g long, l long, r long, score double")
+    full = {(i, j): score[a, b] for i, a in enumerate(kinds["l"]) for j, b in enumerate(kinds["r"])}
+    got = {row.l: row.r for row in greedy_match(scored, docs["l"], docs["r"], ["g"], "l", "r").collect()}
+    assert got == sequential_greedy(full)
+
+
 def test_idf_and_cosine_values(spark):
     docs = spark.createDataFrame([(0, "aa bb"), (1, "aa")], "doc long, text string")
     w = {(r.doc, r.term): r.weight for r in tfidf_weights(docs, [], ["doc"]).collect()}
@@ -104,7 +131,6 @@ def test_hashed_matching_within_bounds(spark, sf01):
 
 def test_weights_have_unit_length(spark, sf01):
     w = P.tfidf_weights(spark, sf01)
-    from pyspark.sql import functions as F
     norms = w.groupBy("batch_id", "side", "position").agg(F.sum(F.col("weight") ** 2).alias("n"))
     assert norms.where(F.abs(F.col("n") - 1.0) > 1e-9).count() == 0
 
