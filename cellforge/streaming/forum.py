@@ -82,7 +82,7 @@ def count_mentions(spark: SparkSession, source: str, gazetteer: DataFrame,
         parsed = FR.parse_in_row(batch).where("readable")
         texts = (parsed.select("row_key", FR.row_message(F.col("cells"), None).alias("message"))
                  .where(F.col("message").isNotNull()))
-        found = (A.entity_mentions(A.tokens(A.elements(texts)), gazetteer)
+        found = (A.entity_mentions(A.elements(texts), gazetteer)
                  .groupBy("row_key", "entity_type", "phrase").agg(F.count(F.lit(1)).alias("n")))
         cell_store.commit(found, mentions_path, batch_id)
         seen = cell_store.read_all_committed(spark, mentions_path, MENTION_SCHEMA)
