@@ -22,6 +22,7 @@ def checkpoints(spark) -> int:
 
 @pytest.mark.parametrize("job", [
     annotate.annotation_record,
+    annotate.sentence_spans,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
