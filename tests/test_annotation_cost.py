@@ -23,6 +23,7 @@ def checkpoints(spark) -> int:
 @pytest.mark.parametrize("job", [
     annotate.annotation_record,
     annotate.sentence_spans,
+    annotate.relation_candidate_features,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
