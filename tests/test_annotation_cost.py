@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cellforge.plans import annotate
+from cellforge.streaming import cells as stream_cells
 
 
 def plan_of(df) -> str:
@@ -24,6 +25,7 @@ def checkpoints(spark) -> int:
     annotate.annotation_record,
     annotate.sentence_spans,
     annotate.relation_candidate_features,
+    stream_cells.stream_annotate_new_posts,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
