@@ -27,6 +27,7 @@ def checkpoints(spark) -> int:
     annotate.relation_candidate_features,
     stream_cells.stream_annotate_new_posts,
     annotate.annotate_posts,
+    annotate.noun_chunks,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
