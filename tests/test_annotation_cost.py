@@ -34,3 +34,10 @@ def test_no_window_over_tokens(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert "Window" not in plan and "posexplode" not in plan
     assert checkpoints(spark) == before
+
+
+def test_cooccurrence_stores_only_phrases(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(annotate, "cut_lineage", lambda df: kept.append(df) or df)
+    annotate.drug_side_effect_cooccurrence(spark, sf001)
+    assert len(kept) == 1 and "Window" not in plan_of(kept[0])
