@@ -28,6 +28,7 @@ def checkpoints(spark) -> int:
     stream_cells.stream_annotate_new_posts,
     annotate.annotate_posts,
     annotate.noun_chunks,
+    annotate.verb_groups,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
