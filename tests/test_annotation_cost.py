@@ -29,6 +29,7 @@ def checkpoints(spark) -> int:
     annotate.annotate_posts,
     annotate.noun_chunks,
     annotate.verb_groups,
+    annotate.entity_mentions,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
