@@ -30,6 +30,7 @@ def checkpoints(spark) -> int:
     annotate.noun_chunks,
     annotate.verb_groups,
     annotate.entity_mentions,
+    annotate.token_spans,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
