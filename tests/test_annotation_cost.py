@@ -31,6 +31,7 @@ def checkpoints(spark) -> int:
     annotate.verb_groups,
     annotate.entity_mentions,
     annotate.token_spans,
+    annotate.pos_tags,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
