@@ -32,6 +32,7 @@ def checkpoints(spark) -> int:
     annotate.entity_mentions,
     annotate.token_spans,
     annotate.pos_tags,
+    annotate.entity_mention_counts,
 ])
 def test_no_window_over_tokens(spark, sf001, job):
     before = checkpoints(spark)
