@@ -35,11 +35,11 @@ def _side(weights: DataFrame, side: str, key: str) -> DataFrame:
             .select(*GROUP, F.col("position").alias(key), "term", "weight"))
 
 
-def positive_scores(weights: DataFrame) -> DataFrame:
+def positive_scores(weights: DataFrame, **kept) -> DataFrame:
     """``(batch_id, left_position, right_position, score)`` for pairs sharing a term."""
     return cosine_positive(_side(weights, "left", "left_position"),
-                           _side(weights, "right", "right_position"), GROUP,
-                           "left_position", "right_position")
+                           _side(weights, "right", "right_position"), "batch_id",
+                           "left_position", "right_position", **kept)
 
 
 def _positions(docs: DataFrame, side: str, key: str) -> DataFrame:
@@ -55,11 +55,9 @@ def with_likes(docs: DataFrame, term_list: Column) -> DataFrame:
 
 def all_pair_scores(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """Every left-right pair of each batch with its cosine score (0 when no term is shared)."""
-    pairs = _positions(docs, "left", "left_position").join(
-        _positions(docs, "right", "right_position"), GROUP)
-    return (pairs.join(positive_scores(weights), GROUP + ["left_position", "right_position"], "left")
-            .select(*GROUP, "left_position", "right_position",
-                    F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
+    # A term of no weight lists the documents that have no other.
+    listed = docs.select(*GROUP, "side", "position", F.lit(None).cast("string").alias("term"), F.lit(0.0).alias("weight"))
+    return positive_scores(weights.unionByName(listed), zeros=True)
 
 
 def tfidf_weights(spark: SparkSession, table_dir: str) -> DataFrame:
