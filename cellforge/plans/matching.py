@@ -121,7 +121,7 @@ def match_top_k(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*GROUP).orderBy("right_position"))
     first = rights.withColumn("place", place).where(F.col("place") <= k).drop("place")
     zeros = _positions(docs, "left", "left_position").join(first, GROUP).withColumn("score", F.lit(0.0))
-    scores = positive_scores(batch_weights(docs)).unionByName(zeros)
+    scores = positive_scores(batch_weights(docs), best=k).unionByName(zeros)
     return top_k(scores.groupBy(*GROUP, "left_position", "right_position").agg(F.max("score").alias("score")), k)
 
 
