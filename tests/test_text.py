@@ -1,8 +1,11 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cellforge.functions.text import word_tokens
 from cellforge.operators import similarity as S
+from cellforge.operators.blocks import TermIndex
 from cellforge.operators.tfidf import tfidf_weights
 from cellforge.plans import text as P
 from tests.conftest import assert_same_rows, duck_for
@@ -71,6 +74,30 @@ def test_threshold_pairs_are_exact(spark):
         assert set(found) == want and len(found) == len(want), t
 
 
+def test_threshold_pairs_shuffle_no_candidates(spark):
+    # Made-up posts that share half of their words, so that every two of them share a rare one.
+    docs = spark.createDataFrame([(f"k{i}", f"aa bb cc d{i} e{i} f{i}") for i in range(6)] + [("k6", "aa bb cc d0 e0 f0 gg")], "row_key string, message string")
+    w = tfidf_weights(docs, [], ["row_key"], "message")
+    for size in (2, 100):
+        pairs = S.threshold_pairs(w, 0.8, block_size=size)
+        assert [(r.row_key, r.neighbor_key) for r in pairs.collect()] == [("k0", "k6")]
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert "FlatMapGroupsInPandas" in plan and "term" not in plan.replace("terms", "")
+
+
+def test_term_index_finds_what_reaches_the_threshold():
+    random = np.random.default_rng(1)
+    # More terms than the dense part holds, some of them in most vectors.
+    full = random.random((60, 400)) * (random.random((60, 400)) < np.linspace(0.02, 0.9, 400))
+    full /= np.linalg.norm(full, axis=1, keepdims=True)
+    rows = pd.DataFrame({"terms": [np.flatnonzero(v) for v in full], "weights": [v[v > 0] for v in full]})
+    index, scores = TermIndex(rows), full @ full.T
+    for row in range(60):
+        found, exact = index.at_least(rows["terms"][row], rows["weights"][row], 0.6)
+        assert set(np.flatnonzero(scores[row] >= 0.6)) <= set(found)
+        assert np.allclose(exact, scores[row][found])
+
+
 def test_word_vectors_cover_vocabulary_and_reload(spark, sf001, tmp_dir):
     import math
 
