@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -85,6 +87,14 @@ def test_threshold_pairs_shuffle_no_candidates(spark):
         assert "FlatMapGroupsInPandas" in plan and "term" not in plan.replace("terms", "")
 
 
+def test_posts_are_copied_to_few_blocks(spark):
+    vectors = spark.range(30_000).select(F.col("id").cast("string").alias("row_key"))
+    placed = S._place(vectors, "row_key", S.MOST_BLOCK)
+    blocks = math.ceil(math.sqrt(12 * spark.sparkContext.defaultParallelism))
+    assert placed.count() <= 30_000 * max(2, blocks)
+    assert S._place(vectors.limit(900), "row_key", S.MOST_BLOCK).count() == 900
+
+
 def test_term_index_finds_what_reaches_the_threshold():
     random = np.random.default_rng(1)
     # More terms than the dense part holds, some of them in most vectors.
