@@ -18,17 +18,27 @@ does one round, however many copies there are.
 Pairs never listed count as score 0. Once the positive pairs are exhausted,
 the walk over zero-score pairs pairs the k-th smallest free left id with the
 k-th smallest free right id, which is done with one ranking per group.
+
+A small group needs no rounds: one task gets its scored pairs and makes the walk,
+so they are shuffled once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellforge.operators.tfidf import rounded
 from cellforge.session import cut_lineage
 
 
+#: Documents a side up to which one task matches a whole group. It holds a few matrices of all their pairs.
+MOST_DOCS = 2000
+
+
 def _members(docs: DataFrame, group: list[str], doc: str, side: str) -> DataFrame:
     """Each document with its kind, its place among the kind's documents and their number."""
     kind = F.col("like") if "like" in docs.columns else F.col(doc)
@@ -83,16 +93,71 @@ def _pair_by_rank(tied: DataFrame, lefts: DataFrame, rights: DataFrame, group: l
             .select(*group, "left_kind", "right_kind", "left_used", "right_used", F.lit(1).cast("long").alias("n")))
 
 
-def greedy_match(scored: DataFrame, left_docs: DataFrame, right_docs: DataFrame,
-                 group: list[str], left: str, right: str, score: str = "score") -> DataFrame:
+def walk(scores: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns paired by descending score; of equal scores the smaller row, then the smaller column comes first."""
+    free_rows, free_columns = (np.ones(n, bool) for n in scores.shape)
+    rows, columns, order = [], [], np.argsort(-scores, axis=None, kind="stable")
+    at, some = 0, sum(scores.shape)
+    while len(rows) < min(scores.shape):
+        row, column = np.divmod(order[at : at + some], scores.shape[1])
+        free = free_rows[row] & free_columns[column]
+        for i, j in zip(row[free].tolist(), column[free].tolist()):
+            if free_rows[i] and free_columns[j]:
+                free_rows[i] = free_columns[j] = False
+                rows.append(i)
+                columns.append(j)
+        at += some
+    return rows, columns
+
+
+def _small_groups(left_docs: DataFrame, right_docs: DataFrame, group: list[str], left: str, right: str, most_docs: int) -> DataFrame:
+    """Groups of at most ``most_docs`` documents a side, each with an id of its own."""
+    ids = left_docs.select(*group, F.lit(True).alias("_left"), F.col(left).alias("_id")).union(right_docs.select(*group, F.lit(False), right))
+    sizes = ids.groupBy(*group).agg(F.count_if("_left").alias("_l"), F.count_if(~F.col("_left")).alias("_r"), F.count_distinct("_left", "_id").alias("_ids"))
+    return cut_lineage(sizes.where((F.greatest("_l", "_r") <= most_docs) & (F.col("_ids") == F.col("_l") + F.col("_r"))).select(*group))
+
+
+def _match_small(scored: DataFrame, left_docs: DataFrame, right_docs: DataFrame, group: list[str], left: str, right: str, score: str) -> DataFrame:
+    """``greedy_match`` with one task for each group."""
+    schema = T.StructType([*left_docs.select(*group, left).schema, right_docs.schema[right], T.StructField(score, T.DoubleType())])
+    # The group columns get names of their own, as scores may have been made from the same documents.
+    docs = [side.select(*[F.col(name).alias(name) for name in group], F.lit(is_left).alias("_left"), F.col(key).alias("_id"), F.col("like" if "like" in side.columns else key).alias("_kind"))
+            for side, key, is_left in ((left_docs, left, True), (right_docs, right, False))]
+    pairs = scored.select(*group, F.col(left).alias("_l"), F.col(right).alias("_r"), F.col(score).alias("_exact"), rounded(F.col(score)).alias("_s9"))
+
+    def match(key: tuple, pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values("_id")
+        lefts, rights = docs[docs["_left"]], docs[~docs["_left"]]
+        (left_codes, left_kinds), (right_codes, right_kinds) = pd.factorize(lefts["_kind"]), pd.factorize(rights["_kind"])
+        at = pd.Index(left_kinds).get_indexer(pairs["_l"]), pd.Index(right_kinds).get_indexer(pairs["_r"])
+        known = (at[0] >= 0) & (at[1] >= 0)
+        exact, s9 = (np.zeros((len(left_kinds), len(right_kinds))) for _ in range(2))
+        exact[at[0][known], at[1][known]] = pairs["_exact"][known]
+        s9[at[0][known], at[1][known]] = np.maximum(pairs["_s9"][known], 0)
+        rows, columns = walk(s9[np.ix_(left_codes, right_codes)])
+        found = {left: lefts["_id"].to_numpy()[rows], right: rights["_id"].to_numpy()[columns], score: exact[left_codes[rows], right_codes[columns]]}
+        return pd.DataFrame({name: [value] * len(rows) for name, value in zip(group, key)} | found)
+
+    return pairs.groupBy(*group).cogroup(docs[0].union(docs[1]).groupBy(*group)).applyInPandas(match, schema)
+
+
+def greedy_match(scored: DataFrame, left_docs: DataFrame, right_docs: DataFrame, group: list[str],
+                 left: str, right: str, score: str = "score", most_docs: int | None = None) -> DataFrame:
     """``(*group, left, right, score)`` accepted by greedy descending matching.
 
     ``left_docs`` and ``right_docs`` list every document id per group. A column
     ``like`` in them names the document that stands for all equal ones; without
     it each stands for itself. ``scored`` lists pairs of such documents with
     their score (unlisted pairs score 0). With equal sides every document is
-    matched; otherwise the larger side keeps leftovers.
+    matched; otherwise the larger side keeps leftovers. Groups of up to
+    ``most_docs`` documents a side (``MOST_DOCS`` by default) are matched in one task each.
     """
+    most_docs = MOST_DOCS if most_docs is None else most_docs
+    if group and most_docs:
+        small = _small_groups(left_docs, right_docs, group, left, right, most_docs)
+        matched = _match_small(*[df.join(small, group, "left_semi") for df in (scored, left_docs, right_docs)], group, left, right, score)
+        large = [df.join(small, group, "left_anti") for df in (scored, left_docs, right_docs)]
+        return matched if large[1].isEmpty() else matched.unionByName(greedy_match(*large, group, left, right, score, 0))
     lefts, rights = _members(left_docs, group, left, "left"), _members(right_docs, group, right, "right")
     scores = scored.select(*group, F.col(left).alias("left_kind"), F.col(right).alias("right_kind"), F.col(score).alias("exact"))
     remaining = cut_lineage(scores.select(*group, "left_kind", "right_kind", rounded(F.col("exact")).alias("s9")).where("s9 > 0")

@@ -36,6 +36,11 @@ def sequential_greedy(scores):
     return out
 
 
+@pytest.fixture(params=[0, 2000], ids=["in rounds", "in one task"])
+def both_ways(request, monkeypatch):
+    monkeypatch.setattr(matching_operator, "MOST_DOCS", request.param)
+
+
 def _greedy(spark, matrix):
     n, m = len(matrix), len(matrix[0])
     scored = spark.createDataFrame(
@@ -46,15 +51,18 @@ def _greedy(spark, matrix):
     return {row.l: row.r for row in greedy_match(scored, lefts, rights, ["g"], "l", "r").collect()}
 
 
+@pytest.mark.usefixtures("both_ways")
 def test_greedy_not_optimal(spark):
     assert _greedy(spark, [[0.9, 0.8], [0.7, 0.1]]) == {0: 0, 1: 1}
 
 
+@pytest.mark.usefixtures("both_ways")
 def test_ties_pair_by_position(spark):
     assert _greedy(spark, [[0.5] * 4 for _ in range(4)]) == {i: i for i in range(4)}
     assert _greedy(spark, [[0.0] * 3 for _ in range(3)]) == {i: i for i in range(3)}
 
 
+@pytest.mark.usefixtures("both_ways")
 @pytest.mark.parametrize("seed", range(6))
 def test_equals_sequential_greedy(spark, seed):
     rnd = random.Random(seed)
@@ -65,6 +73,7 @@ def test_equals_sequential_greedy(spark, seed):
     assert _greedy(spark, matrix) == sequential_greedy(full)
 
 
+@pytest.mark.usefixtures("both_ways")
 def test_many_copies_match_in_few_rounds(spark, monkeypatch):
     # Made-up texts: 300 copies of two texts per side in mixed order, and texts that share some of their terms.
     texts = {"left": ["red apple", "apple red", "green pear"] * 100 + ["blue plum"], "right": ["green pear", "red apple", "apple, red"] * 100 + ["blue fig"]}
@@ -78,6 +87,7 @@ def test_many_copies_match_in_few_rounds(spark, monkeypatch):
     assert len(saved) < 12
 
 
+@pytest.mark.usefixtures("both_ways")
 def test_different_documents_that_all_tie_match_in_few_rounds(spark, monkeypatch):
     n = 500
     ids = spark.range(n).select(F.lit(0).alias("g"), F.col("id").alias("l"))
@@ -90,6 +100,7 @@ def test_different_documents_that_all_tie_match_in_few_rounds(spark, monkeypatch
     assert len(saved) < 12
 
 
+@pytest.mark.usefixtures("both_ways")
 @pytest.mark.parametrize("seed", range(4))
 def test_copies_and_ties_equal_the_sequential_walk(spark, seed):
     rnd = random.Random(seed)
@@ -147,3 +158,25 @@ def test_quality_by_batch_sums_up_the_matches(spark, sf001):
         found = scores.get(batch, [])
         assert row["pairs"] == len(found) and row["zero_pairs"] == found.count(0.0)
         assert not found or (row["min_score"] == min(found) and abs(row["mean_score"] - sum(found) / len(found)) < 1e-9)
+
+
+@pytest.mark.parametrize("job", [P.match_documents])
+def test_pairs_of_small_batches_need_no_rounds(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(matching_operator, "_best_choices", lambda *args: pytest.fail("pairs are shuffled in rounds"))
+    assert job(spark, sf001).count() > 0
+
+
+def test_small_and_large_groups_together(spark, monkeypatch):
+    monkeypatch.setattr(matching_operator, "MOST_DOCS", 3)
+    # Made-up texts; the second batch is too large for one task, the third has one side only.
+    sizes = {1: (3, 2), 2: (5, 4), 3: (2, 0)}
+    docs = spark.createDataFrame([(batch, side, i, f"word{i % 3} word{i * batch % 4}") for batch, n in sizes.items()
+                                  for side, count in zip(("left", "right"), n) for i in range(count)],
+                                 "batch_id long, side string, position long, text string")
+    scores = {}
+    for r in P.all_pair_scores(docs, P.batch_weights(docs)).collect():
+        scores.setdefault(r.batch_id, {})[r.left_position, r.right_position] = r.score
+    got = {}
+    for r in P.match(docs).collect():
+        got.setdefault(r.batch_id, {})[r.left_position] = r.right_position
+    assert got == {batch: sequential_greedy(pairs) for batch, pairs in scores.items()} and got.keys() == {1, 2}
