@@ -160,7 +160,7 @@ def test_quality_by_batch_sums_up_the_matches(spark, sf001):
         assert not found or (row["min_score"] == min(found) and abs(row["mean_score"] - sum(found) / len(found)) < 1e-9)
 
 
-@pytest.mark.parametrize("job", [P.match_documents, P.hashed_match_documents])
+@pytest.mark.parametrize("job", [P.match_documents, P.hashed_match_documents, P.match_quality_by_batch])
 def test_pairs_of_small_batches_need_no_rounds(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(matching_operator, "_best_choices", lambda *args: pytest.fail("pairs are shuffled in rounds"))
     assert job(spark, sf001).count() > 0
